@@ -192,8 +192,8 @@ def upload_file_stats(raw: DataFrame, late_days: int = REPORTS.late_days) -> Dat
 def late_report_audit(raw: DataFrame, late_days: int = REPORTS.late_days) -> DataFrame:
     """Per arrival month: rows, rows landing more than `late_days` after their
     start, and the largest lag in days."""
-    lag_days = ((epoch_seconds("received_at") - epoch_seconds("start_time")).cast("double")
-                / F.lit(86400.0))
+    lag_micros = ((epoch_seconds("received_at") - epoch_seconds("start_time")) * F.lit(1000000)).cast("long")
+    lag_days = lag_micros.cast("double") / F.lit(86400000000.0)
     dated = raw.filter(F.col("start_time").isNotNull()).select(
         F.trunc(F.col("received_at").cast("date"), "month").cast("timestamp_ntz").alias("arrival_month"),
         lag_days.alias("lag_days"),
