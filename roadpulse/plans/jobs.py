@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators import cleaning, features, quality, reports, sketches, upsert
-from roadpulse.sources import tables, uploads
+from roadpulse.sources import csv_files, tables, uploads
 
 
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,3 +223,14 @@ def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_reconciliation(tables.upload_events(spark, data_dir),
                                          tables.reports(spark, data_dir),
                                          tables.csv_lines(spark, data_dir))
+
+
+# Landed CSV files.
+
+def csv_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid, _ = csv_files.ingest_csv_lines(tables.csv_lines(spark, data_dir))
+    return valid
+
+
+def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_files.duplicate_files(tables.csv_lines(spark, data_dir))
