@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse import workspace
 from roadpulse.operators import cleaning, features, quality, reports, sketches, upsert
+from roadpulse.ml import dataset, evaluation
+from roadpulse.plans import batch, model
 from roadpulse.sources import csv_files, tables, uploads
 
 
@@ -234,3 +237,60 @@ def csv_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.duplicate_files(tables.csv_lines(spark, data_dir))
+
+
+# The whole batch job.
+
+def incident_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the seven datasets for `data_dir` under the shared work
+    folder and returns the manifest."""
+    root = workspace.work_dir(spark, "published", workspace.input_tag(data_dir))
+    return batch.refresh(spark, tables.reports(spark, data_dir), root)
+
+
+# Severity model.
+
+def _model_dir(spark: SparkSession, data_dir: str) -> str:
+    return workspace.work_dir(spark, "models", workspace.input_tag(data_dir))
+
+
+def _trained(spark: SparkSession, data_dir: str) -> str:
+    folder = _model_dir(spark, data_dir)
+    model.ensure_trained(spark, tables.reports(spark, data_dir), folder)
+    return folder
+
+
+def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.training_split(features.ml_ready(_master(spark, data_dir)))
+
+
+def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.majority_baseline(training_split(spark, data_dir))
+
+
+def severity_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.train(spark, tables.reports(spark, data_dir), _model_dir(spark, data_dir))
+
+
+def severity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.test_predictions(spark, _trained(spark, data_dir)).drop("state")
+
+
+def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.classification_metrics(model.test_predictions(spark, _trained(spark, data_dir)))
+
+
+def confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.confusion(model.test_predictions(spark, _trained(spark, data_dir)))
+
+
+def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.class_scores(model.test_predictions(spark, _trained(spark, data_dir))).drop("correct")
+
+
+def prediction_accuracy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.accuracy_by_group(model.test_predictions(spark, _trained(spark, data_dir)), "state")
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return model.importance(spark, _trained(spark, data_dir))
