@@ -9,6 +9,7 @@ from roadpulse.functions.columns import (
     epoch_seconds,
     flag,
     grid_cell,
+    hour_floor,
     is_missing,
     mean_severity,
     mean_minutes,

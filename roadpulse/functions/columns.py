@@ -127,3 +127,9 @@ def epoch_seconds(c: str | Column) -> Column:
     as a decimal. Independent of the session time zone."""
     col = _col(c)
     return F.unix_timestamp(col) + (F.date_part(F.lit("SECOND"), col) - F.second(col))
+
+
+def hour_floor(c: str | Column) -> Column:
+    """A wall-clock time cut down to its whole hour, without a time zone."""
+    col = _col(c)
+    return col - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(col), F.date_part(F.lit("SECOND"), col))
