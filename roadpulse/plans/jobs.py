@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import workspace
-from roadpulse.operators import cleaning, features, quality, reports, sketches, upsert
+from roadpulse.operators import cleaning, clusters, features, quality, reports, sketches, upsert
 from roadpulse.ml import dataset, evaluation
 from roadpulse.plans import batch, model
 from roadpulse.sources import csv_files, tables, uploads
@@ -294,3 +294,13 @@ def prediction_accuracy_by_state(spark: SparkSession, data_dir: str) -> DataFram
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.importance(spark, _trained(spark, data_dir))
+
+
+# Clustering.
+
+def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.incident_clusters(tables.reports(spark, data_dir))
+
+
+def hotspot_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.hotspot_centers(_master(spark, data_dir))
