@@ -41,6 +41,13 @@ def _quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
+def clean_line() -> Column:
+    """A line without its trailing carriage return, and line 1 without a
+    leading byte-order mark."""
+    text = F.regexp_replace(F.col("line"), "\r$", "")
+    return F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
+
+
 def assemble_records(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
     """Joins the physical lines of each file into CSV records.
 
@@ -48,10 +55,8 @@ def assemble_records(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
     text its lines joined by line breaks. A byte-order mark at the start of
     line 1 and a carriage return at the end of any line are removed, and
     blank lines between records are skipped."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
     base = lines.select(
-        "source_key", "line_no", text.alias("text"),
+        "source_key", "line_no", clean_line().alias("text"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("block"),
     ).withColumn("quotes", _quote_count(F.col("text")))
 
@@ -99,10 +104,9 @@ def split_fields(text: Column) -> Column:
 
 
 def _fully_split(text: Column, fields: Column) -> Column:
-    """True when the fields and their separators account for every character,
+    """True when the fields joined by commas give back the record exactly,
     i.e. no stray text sat between a closing quote and the next comma."""
-    consumed = F.aggregate(fields, F.lit(0), lambda acc, f: acc + F.length(f)) + F.size(fields) - F.lit(1)
-    return consumed == F.length(text)
+    return F.array_join(fields, ",") == text
 
 
 def unquote(field: Column) -> Column:
@@ -139,7 +143,13 @@ def parse_value(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
     return value, parses
 
 
-def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """(source_key, text) of each file's first line, its header. A header
+    never spans lines, so it is read from the lines directly."""
+    return lines.filter(F.col("line_no") == 1).select("source_key", clean_line().alias("text"))
+
+
+def parse_records(records: DataFrame, header_lines: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Binds each record to its file's header and types its fields.
 
     Returns (valid rows with the 46 report columns, source_key and line_no;
@@ -147,16 +157,18 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid when its file's header names the 46 columns once each, it has
     exactly 46 fields, and every non-empty field parses."""
     expected = sorted(schema.REPORT_COLUMNS)
-    headers = (records.filter(F.col("line_no") == 1)
-               .select("source_key", header_names(F.col("text")).alias("header")))
+    header_lines = records.filter(F.col("line_no") == 1) if header_lines is None else header_lines
+    headers = header_lines.select("source_key", header_names(F.col("text")).alias("header"))
     headers = headers.select(
         "source_key", "header",
         (F.array_sort(F.col("header")) == F.array(*[F.lit(c) for c in expected])).alias("header_ok"),
         F.array(*[F.array_position(F.col("header"), F.lit(c)).cast("int") - 1
                   for c in schema.REPORT_COLUMNS]).alias("positions"))
+    # Fields are split before the header join, so the checks after the join
+    # read the column instead of running the expression again.
     body = (records.filter(F.col("line_no") > 1)
-            .join(headers, "source_key", "left")
-            .withColumn("fields", split_fields(F.col("text"))))
+            .withColumn("fields", split_fields(F.col("text")))
+            .join(headers, "source_key", "left"))
 
     # Each file's header gives, once per file, the position of every standard
     # column; records then pick their fields by position. Typing happens in a
@@ -167,10 +179,12 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(~_fully_split(F.col("text"), F.col("fields")), F.lit("malformed_quotes")))
     checked = body.select("source_key", "line_no", reason.alias("reason"), "positions", "fields")
     well_formed = checked.filter(F.col("reason").isNull())
-    raw_columns = well_formed.select(
-        "source_key", "line_no",
-        *[unquote(F.get(F.col("fields"), F.col("positions")[i])).alias(f"_raw_{i}")
-          for i in range(len(schema.REPORT_COLUMNS))])
+    # One array transform unquotes every field in standard order; keeping it
+    # a single expression keeps the generated code of the stage small.
+    ordered = F.transform(F.col("positions"), lambda pos: unquote(F.get(F.col("fields"), pos)))
+    raw_columns = (well_formed.select("source_key", "line_no", ordered.alias("raw"))
+                   .select("source_key", "line_no",
+                           *[F.col("raw")[i].alias(f"_raw_{i}") for i in range(len(schema.REPORT_COLUMNS))]))
     typed_parts, ok_parts = [], []
     for i, (name, data_type) in enumerate(schema.REPORT_FIELDS):
         value, parses = parse_value(F.col(f"_raw_{i}"), data_type)
@@ -189,7 +203,7 @@ def parse_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_csv_lines(lines: DataFrame, block_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """Landed CSV text to (typed report rows, quarantined records)."""
-    return parse_records(assemble_records(lines, block_lines))
+    return parse_records(assemble_records(lines, block_lines), file_headers(lines))
 
 
 def ingest_counts(valid: DataFrame, quarantined: DataFrame) -> DataFrame:
