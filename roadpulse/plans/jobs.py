@@ -304,3 +304,15 @@ def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hotspot_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.hotspot_centers(_master(spark, data_dir))
+
+
+def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV records that fail parsing: source_key, line_no, reason."""
+    _, quarantined = csv_files.ingest_csv_lines(tables.csv_lines(spark, data_dir))
+    return quarantined
+
+
+def csv_ingest_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid and quarantined records per landed CSV file."""
+    valid, quarantined = csv_files.ingest_csv_lines(tables.csv_lines(spark, data_dir))
+    return csv_files.ingest_counts(valid, quarantined)

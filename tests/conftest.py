@@ -28,15 +28,24 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_connection(folder: str):
+    """DuckDB with the landed tables of `folder` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    folder = sample_dir()
     for table in ("accident_reports", "csv_lines", "upload_events"):
         path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    yield con
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    yield duck_connection(sample_dir())
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    yield duck_connection(sample_dir("odd"))
 
 
 @pytest.fixture()

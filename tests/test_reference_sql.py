@@ -20,3 +20,11 @@ def test_job_matches_reference_sql(spark, duck, name):
     expected, columns = duck_rows(duck, ALL_SQL[name])
     assert df.columns == columns
     assert_same_rows(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+    df = getattr(jobs, name)(spark, sample_dir("odd"))
+    expected, columns = duck_rows(duck_odd, ALL_SQL[name])
+    assert df.columns == columns
+    assert_same_rows(spark_rows(df), expected)
