@@ -14,6 +14,8 @@ from roadpulse.functions.columns import (
     mean_severity,
     mean_minutes,
     row_key,
+    rush_hour_flag,
     visibility_band,
+    weekend_flag,
     wind_direction_canonical,
 )

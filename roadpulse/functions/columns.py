@@ -48,6 +48,16 @@ def flag(condition: Column) -> Column:
     return F.when(condition, F.lit(1)).otherwise(F.lit(0))
 
 
+def rush_hour_flag(hour: str | Column, hours=(7, 8, 9, 16, 17, 18)) -> Column:
+    """1 when the hour of day is a rush hour (any day of the week), else 0."""
+    return flag(_col(hour).isin(*hours))
+
+
+def weekend_flag(day_of_week: str | Column, days=(1, 7)) -> Column:
+    """1 on weekend days (Spark numbering, 1 = Sunday), else 0."""
+    return flag(_col(day_of_week).isin(*days))
+
+
 # Full English weekday names for Spark's dayofweek numbers 1 (Sunday) to 7.
 WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
 

@@ -10,24 +10,29 @@ from pyspark.sql import functions as F
 
 from roadpulse import schema
 from roadpulse.config import CLEANING, FEATURES, CleaningConfig, FeatureConfig
-from roadpulse.functions import duration_minutes, flag
+from roadpulse.functions import duration_minutes, rush_hour_flag, weekend_flag
 from roadpulse.operators.cleaning import clean
 
 
-def add_features(df: DataFrame, config: FeatureConfig = FEATURES, ts: str = "start_time",
-                 end: str = "end_time") -> DataFrame:
-    """Adds year, month, hour, day_of_week (1 = Sunday), duration_min,
-    is_rush_hour and is_weekend, all from wall-clock times."""
-    parts = df.withColumns({
+def calendar_parts(df: DataFrame, ts: str = "start_time") -> DataFrame:
+    """Adds year, month, hour (0-23) and day_of_week (1 = Sunday to
+    7 = Saturday) of a wall-clock time."""
+    return df.withColumns({
         "year": F.year(ts),
         "month": F.month(ts),
         "hour": F.hour(ts),
         "day_of_week": F.dayofweek(ts),
-        "duration_min": duration_minutes(ts, end),
     })
+
+
+def add_features(df: DataFrame, config: FeatureConfig = FEATURES, ts: str = "start_time",
+                 end: str = "end_time") -> DataFrame:
+    """Adds year, month, hour, day_of_week (1 = Sunday), duration_min,
+    is_rush_hour and is_weekend, all from wall-clock times."""
+    parts = calendar_parts(df, ts).withColumn("duration_min", duration_minutes(ts, end))
     return parts.withColumns({
-        "is_rush_hour": flag(F.col("hour").isin(*config.rush_hours)),
-        "is_weekend": flag(F.col("day_of_week").isin(*config.weekend_days)),
+        "is_rush_hour": rush_hour_flag("hour", config.rush_hours),
+        "is_weekend": weekend_flag("day_of_week", config.weekend_days),
     })
 
 

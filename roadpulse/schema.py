@@ -58,6 +58,17 @@ REPORT_FIELDS: list[tuple[str, T.DataType]] = [
 
 REPORT_COLUMNS: list[str] = [name for name, _ in REPORT_FIELDS]
 
+# The senders' own spelling of the 46 column names, in the standard file order.
+SENDER_COLUMNS: list[str] = [
+    "ID", "Source", "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng", "End_Lat", "End_Lng",
+    "Distance(mi)", "Description", "Street", "City", "County", "State", "Zipcode", "Country", "Timezone",
+    "Airport_Code", "Weather_Timestamp", "Temperature(F)", "Wind_Chill(F)", "Humidity(%)", "Pressure(in)",
+    "Visibility(mi)", "Wind_Direction", "Wind_Speed(mph)", "Precipitation(in)", "Weather_Condition",
+    "Amenity", "Bump", "Crossing", "Give_Way", "Junction", "No_Exit", "Railway", "Roundabout", "Station",
+    "Stop", "Traffic_Calming", "Traffic_Signal", "Turning_Loop", "Sunrise_Sunset", "Civil_Twilight",
+    "Nautical_Twilight", "Astronomical_Twilight",
+]
+
 # Landing columns added when a file's rows are stored.
 LANDING_FIELDS: list[tuple[str, T.DataType]] = [
     ("source_key", T.StringType()),
