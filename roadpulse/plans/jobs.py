@@ -18,7 +18,12 @@ from roadpulse.sources import csv_files, tables, uploads
 
 
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.master_clean(tables.reports(spark, data_dir))
+    """The feature table of `data_dir`: cleaned and derived once per version
+    of the input files, written to the shared folder and reused by every
+    report, as the published master_clean is in production."""
+    raw = tables.reports(spark, data_dir)
+    return workspace.materialized(spark, "master_clean", workspace.input_fingerprint(raw),
+                                  lambda: features.master_clean(raw))
 
 
 # Cleaning and features.

@@ -13,7 +13,10 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -39,3 +42,34 @@ def input_tag(path: str) -> str:
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared root, e.g. work_dir(spark, "models", tag)."""
     return os.path.join(shared_root(spark), "roadpulse", *parts)
+
+
+def input_fingerprint(df: DataFrame) -> str:
+    """A short hash of the files behind `df`: their paths, sizes and
+    modification times, read from Spark's file metadata. Any new, removed or
+    rewritten file changes it."""
+    files = (df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
+                       F.col("_metadata.file_modification_time").cast("string").alias("m"))
+             .distinct()
+             .agg(F.sort_array(F.collect_list(F.concat_ws("|", "p", "s", "m"))).alias("files")))
+    listing = files.first()["files"] or []
+    return hashlib.sha1("\n".join(listing).encode("utf-8")).hexdigest()[:16]
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
+        return True
+    except Exception:
+        return False
+
+
+def materialized(spark: SparkSession, name: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table `build()` written once under the shared folder for this
+    input version and read back from then on. A written table also cuts the
+    lineage: later jobs and retried tasks start from Parquet, not from the
+    cleaning shuffle."""
+    path = work_dir(spark, "tables", name, tag)
+    if not _committed(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
