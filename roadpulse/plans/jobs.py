@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse import workspace
+from roadpulse import schema, workspace
 from roadpulse.operators import cleaning, clusters, features, quality, reports, sketches, upsert
 from roadpulse.ml import dataset, evaluation
 from roadpulse.plans import batch, model
@@ -29,7 +29,8 @@ def _master(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cleaning and features.
 
 def incidents_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean(tables.reports(spark, data_dir))
+    """The clean table: the feature table without its seven derived columns."""
+    return _master(spark, data_dir).select(*schema.CLEAN_COLUMNS)
 
 
 def master_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.reports(spark, data_dir)
-    return quality.table_profile([("raw", raw), ("master", features.master_clean(raw))])
+    return quality.table_profile([("raw", raw), ("master", _master(spark, data_dir))])
 
 
 # The five published reports.

@@ -10,9 +10,11 @@ drop it, and cleaning sees all landed rows together. Each batch then:
 2. cleans and derives them into master_clean/batch_id=N and
    ml_ready/batch_id=N (rows are never deduplicated again, so appending is
    exact);
-3. recomputes the five reports from master_clean, reading only the
-   columns they need, and commits them with a manifest listing the batch
-   reached.
+3. adds the batch's partial measures per report key (rows, severity sum
+   and count, clearance seconds) to running tables, one small version per
+   batch, and finishes the five reports from them, so the work per arrival
+   grows with the batch and the number of groups, not with all rows landed;
+4. commits the reports with a manifest listing the batch reached.
 
 Every write replaces its batch folder, so a replayed batch changes nothing,
 and readers only see batches up to the last committed manifest.
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +58,28 @@ def published_table(spark: SparkSession, output_root: str, name: str) -> DataFra
     return _through(spark.read.parquet(os.path.join(output_root, name)), through)
 
 
+def _previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
+    """The latest batch before `batch_id` that wrote a version under `root`."""
+    try:
+        return (spark.read.parquet(root).select("batch_id").filter(F.col("batch_id") < batch_id)
+                .agg(F.max("batch_id")).first()[0])
+    except AnalysisException:
+        return None
+
+
+def _fold(spark: SparkSession, root: str, batch_id: int, fresh: DataFrame, keys: list[str]) -> DataFrame:
+    """Running partial measures as of `batch_id`: the previous version plus
+    this batch's partials, written as version `batch_id`. A replayed batch
+    reads the same previous version and rewrites the same result."""
+    prev = _previous_batch(spark, root, batch_id)
+    parts = fresh
+    if prev is not None:
+        old = spark.read.parquet(root).filter(F.col("batch_id") == prev).drop("batch_id")
+        parts = old.unionByName(fresh)
+    reports.merge_partials(parts, keys).write.mode("overwrite").parquet(batch_folder(root, batch_id))
+    return spark.read.parquet(batch_folder(root, batch_id))
+
+
 def _process(spark: SparkSession, output_root: str):
     def run(batch: DataFrame, batch_id: int) -> None:
         landed_dir = os.path.join(output_root, "landed")
@@ -62,15 +87,22 @@ def _process(spark: SparkSession, output_root: str):
         fresh = spark.read.parquet(batch_folder(landed_dir, batch_id))
         clean = cleaning.fill_defaults(cleaning.require_fields(fresh, CLEANING.required), CLEANING.fill)
         master = features.add_features(clean).select(*schema.MASTER_COLUMNS)
-        master.write.mode("overwrite").parquet(batch_folder(os.path.join(output_root, "master_clean"), batch_id))
-        ml = features.ml_ready(spark.read.parquet(batch_folder(os.path.join(output_root, "master_clean"), batch_id)))
-        ml.write.mode("overwrite").parquet(batch_folder(os.path.join(output_root, "ml_ready"), batch_id))
-        master_all = _through(spark.read.parquet(os.path.join(output_root, "master_clean")), batch_id)
-        ml_all = _through(spark.read.parquet(os.path.join(output_root, "ml_ready")), batch_id)
-        csv_reports = {name: build(master_all) for name, build in reports.PUBLISHED_REPORTS.items()}
+        master_dir = batch_folder(os.path.join(output_root, "master_clean"), batch_id)
+        master.write.mode("overwrite").parquet(master_dir)
+        new_master = spark.read.parquet(master_dir)
+        features.ml_ready(new_master).write.mode("overwrite").parquet(
+            batch_folder(os.path.join(output_root, "ml_ready"), batch_id))
+        running = os.path.join(output_root, "running")
+        total = _fold(spark, os.path.join(running, "rows"), batch_id,
+                      reports.report_partials(new_master, []), []).first()
+        rows = int(total["n"]) if total is not None and total["n"] is not None else 0
+        csv_reports = {}
+        for name, keys in reports.PUBLISHED_KEYS.items():
+            folded = _fold(spark, os.path.join(running, name), batch_id,
+                           reports.report_partials(new_master, keys), keys)
+            csv_reports[name] = reports.finish_report(name, folded)
         sinks.publish(spark, os.path.join(output_root, "reports"), {}, csv_reports,
-                      extra=[("master_clean", "parquet", master_all.count()),
-                             ("ml_ready", "parquet", ml_all.count())],
+                      extra=[("master_clean", "parquet", rows), ("ml_ready", "parquet", rows)],
                       through_batch=batch_id)
     return run
 

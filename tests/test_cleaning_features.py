@@ -170,3 +170,14 @@ def test_top_k_has_no_global_sort(spark):
     plan = jobs.top_cities(spark, sample_dir())._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_reports_from_partials_equal_direct_reports(spark):
+    from roadpulse.plans import jobs
+    from tests.conftest import sample_dir
+    master = jobs.master_clean(spark, sample_dir())
+    halves = master.randomSplit([0.5, 0.5], seed=3)
+    for name, keys in reports.PUBLISHED_KEYS.items():
+        parts = reports.report_partials(halves[0], keys).unionByName(reports.report_partials(halves[1], keys))
+        assert ([tuple(r) for r in reports.finish_report(name, parts).collect()]
+                == [tuple(r) for r in reports.PUBLISHED_REPORTS[name](master).collect()]), name
