@@ -67,7 +67,29 @@ def _previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None
         return None
 
 
-def _fold(spark: SparkSession, root: str, batch_id: int, fresh: DataFrame, keys: list[str]) -> DataFrame:
+# Group keys of all published reports, side by side in one running table;
+# a report's rows leave the keys it does not use empty.
+RUNNING_KEYS = [("state", "string"), ("city", "string"), ("weather_condition", "string"),
+                ("is_rush_hour", "int"), ("traffic_signal", "boolean")]
+ALL_ROWS = "rows"
+
+
+def batch_partials(master: DataFrame) -> DataFrame:
+    """Partial measures of one batch for every published report, plus the
+    row total, in one table tagged by report name."""
+    parts = []
+    for name, keys in [(ALL_ROWS, []), *reports.PUBLISHED_KEYS.items()]:
+        p = reports.report_partials(master, keys)
+        parts.append(p.select(F.lit(name).alias("report"),
+                              *[(F.col(k) if k in keys else F.lit(None)).cast(t).alias(k) for k, t in RUNNING_KEYS],
+                              *reports.PARTIAL_MEASURES))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _fold(spark: SparkSession, root: str, batch_id: int, fresh: DataFrame) -> DataFrame:
     """Running partial measures as of `batch_id`: the previous version plus
     this batch's partials, written as version `batch_id`. A replayed batch
     reads the same previous version and rewrites the same result."""
@@ -76,6 +98,7 @@ def _fold(spark: SparkSession, root: str, batch_id: int, fresh: DataFrame, keys:
     if prev is not None:
         old = spark.read.parquet(root).filter(F.col("batch_id") == prev).drop("batch_id")
         parts = old.unionByName(fresh)
+    keys = ["report", *[k for k, _ in RUNNING_KEYS]]
     reports.merge_partials(parts, keys).write.mode("overwrite").parquet(batch_folder(root, batch_id))
     return spark.read.parquet(batch_folder(root, batch_id))
 
@@ -92,15 +115,13 @@ def _process(spark: SparkSession, output_root: str):
         new_master = spark.read.parquet(master_dir)
         features.ml_ready(new_master).write.mode("overwrite").parquet(
             batch_folder(os.path.join(output_root, "ml_ready"), batch_id))
-        running = os.path.join(output_root, "running")
-        total = _fold(spark, os.path.join(running, "rows"), batch_id,
-                      reports.report_partials(new_master, []), []).first()
+        running = _fold(spark, os.path.join(output_root, "running"), batch_id, batch_partials(new_master))
+        total = running.filter(F.col("report") == ALL_ROWS).select("n").first()
         rows = int(total["n"]) if total is not None and total["n"] is not None else 0
-        csv_reports = {}
-        for name, keys in reports.PUBLISHED_KEYS.items():
-            folded = _fold(spark, os.path.join(running, name), batch_id,
-                           reports.report_partials(new_master, keys), keys)
-            csv_reports[name] = reports.finish_report(name, folded)
+        csv_reports = {
+            name: reports.finish_report(
+                name, running.filter(F.col("report") == name).select(*keys, *reports.PARTIAL_MEASURES))
+            for name, keys in reports.PUBLISHED_KEYS.items()}
         sinks.publish(spark, os.path.join(output_root, "reports"), {}, csv_reports,
                       extra=[("master_clean", "parquet", rows), ("ml_ready", "parquet", rows)],
                       through_batch=batch_id)
