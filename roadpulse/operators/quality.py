@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from roadpulse import schema
 from roadpulse.config import CLEANING, REPORTS
-from roadpulse.functions import canonical_double, epoch_seconds, is_missing
+from roadpulse.functions import epoch_seconds, is_missing
 
 # Validation rules: name and the condition under which a raw row breaks it.
 def validation_rules(required: Sequence[str] = CLEANING.required) -> list[tuple[str, Column]]:
@@ -80,28 +80,49 @@ def table_profile(tables: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
+def _slot(data_type: T.DataType) -> str:
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return "as_double"
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return "as_long"
+    if isinstance(data_type, T.BooleanType):
+        return "as_bool"
+    if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):
+        return "as_time"
+    return "as_text"
+
+
+_SLOTS = {"as_double": "double", "as_long": "bigint", "as_bool": "boolean", "as_time": "timestamp_ntz",
+          "as_text": "string"}
+
+
 def column_quality_report(raw: DataFrame) -> DataFrame:
     """Per column: total rows, NULLs, NaNs and distinct non-NULL values.
 
-    Each row is unpivoted into (column, value-as-text) pairs that feed one
-    aggregation; its map-side step keeps only distinct pairs per partition, so
-    the shuffle carries distinct values rather than rows. Doubles are made
-    canonical first so that every NaN (and 0.0 / -0.0) counts as one value."""
-    fields = raw.schema.fields
+    Each row is unpivoted into (column, value) cells that feed one
+    aggregation; its map-side step keeps only distinct cells per partition,
+    so the shuffle carries distinct values rather than rows. A value sits in
+    a slot of its own type (no text conversion), and Spark's grouping treats
+    every NaN as one value, as it does 0.0 and -0.0."""
     cells = []
-    for f in fields:
-        c = F.col(f.name)
-        is_double = isinstance(f.dataType, (T.DoubleType, T.FloatType))
-        text = canonical_double(c).cast("string") if is_double else c.cast("string")
-        nan = F.isnan(c) if is_double else F.lit(False)
-        cells.append(F.struct(F.lit(f.name).alias("column_name"), text.alias("value"), nan.alias("is_nan")))
+    for f in raw.schema.fields:
+        slot = _slot(f.dataType)
+        c = F.col(f.name).cast(_SLOTS[slot]) if slot != "as_text" else F.col(f.name).cast("string")
+        fields = [F.lit(f.name).alias("column_name")]
+        fields += [(c if name == slot else F.lit(None).cast(t)).alias(name) for name, t in _SLOTS.items()]
+        cells.append(F.struct(*fields))
     pairs = raw.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
-    distinct = pairs.groupBy("column_name", "value", "is_nan").agg(F.count(F.lit(1)).alias("n"))
+    value_cols = list(_SLOTS)
+    distinct = pairs.groupBy("column_name", *value_cols).agg(F.count(F.lit(1)).alias("n"))
+    present = F.lit(False)
+    for v in value_cols:
+        present = present | F.col(v).isNotNull()
+    is_nan = F.coalesce(F.isnan("as_double"), F.lit(False))
     per_column = distinct.groupBy("column_name").agg(
         F.sum("n").alias("total_rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(F.lit(0))).alias("null_count"),
-        F.sum(F.when(F.col("is_nan"), F.col("n")).otherwise(F.lit(0))).alias("nan_count"),
-        F.count(F.col("value")).alias("distinct_values"),
+        F.sum(F.when(~present, F.col("n")).otherwise(F.lit(0))).alias("null_count"),
+        F.sum(F.when(is_nan, F.col("n")).otherwise(F.lit(0))).alias("nan_count"),
+        F.count(F.when(present, F.lit(1))).alias("distinct_values"),
     )
     return per_column.select("column_name", F.col("total_rows").cast("long"),
                              F.col("null_count").cast("long"), F.col("nan_count").cast("long"),

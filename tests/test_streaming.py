@@ -100,3 +100,28 @@ def test_daily_severity_counts_on_time_reports(spark, scratch, sample):
                       "left")
     assert joined.filter(F.col("count").isNull() | (F.col("accidents") > F.col("count"))).count() == 0
     assert got.agg(F.sum("accidents")).first()[0] > 0.9 * sample.filter(F.col("start_time").isNotNull()).count()
+
+
+def test_dispatch_starts_each_notification_once(spark, scratch):
+    from roadpulse.sources import uploads
+    from roadpulse.streaming import dispatch
+    events = tables.upload_events(spark, sample_dir())
+    landing, log, ckpt = (os.path.join(scratch, p) for p in ("events", "log", "ckpt"))
+    ordered = events.withColumn("half", F.when(F.col("event_time") < F.lit("2020-01-01").cast("timestamp_ntz"), 1)
+                                .otherwise(2))
+    calls = []
+
+    def handler(batch, batch_id):
+        calls.extend(r["event_id"] for r in batch.collect())
+
+    for half in (1, 2):
+        ordered.filter(F.col("half") == half).drop("half").write.mode("overwrite").parquet(
+            os.path.join(landing, f"part={half}"))
+        # The second landing repeats every notification of the first: a redelivery.
+        if half == 2:
+            ordered.filter(F.col("half") == 1).drop("half").write.mode("overwrite").parquet(
+                os.path.join(landing, "part=3"))
+        arrivals.run_to_end(dispatch.start_dispatch(spark, dispatch.notifications(spark, landing), handler, log, ckpt))
+    expected = sorted(r["event_id"] for r in uploads.accepted_notifications(events).collect())
+    assert sorted(calls) == expected
+    assert sorted(r["event_id"] for r in dispatch.dispatched(spark, log).collect()) == expected
