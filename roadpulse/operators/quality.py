@@ -49,6 +49,16 @@ def split_valid(raw: DataFrame, rules: list[tuple[str, Column]] | None = None) -
     return valid, bad
 
 
+def write_validated(raw: DataFrame, valid_path: str, quarantine_path: str) -> None:
+    """Writes rows that break no rule unchanged to `valid_path`, and every
+    broken rule's row with its reason to `quarantine_path`, partitioned by
+    reason so each kind of problem can be inspected and resent on its own.
+    Both come from one pass over the input."""
+    valid, bad = split_valid(raw)
+    valid.write.mode("overwrite").parquet(valid_path)
+    bad.write.mode("overwrite").partitionBy("reason").parquet(quarantine_path)
+
+
 def quarantine_invalid_reports(raw: DataFrame) -> DataFrame:
     """Raw reports that fail validation: id, source_key, received_at, reason;
     one row per broken rule and per row occurrence."""

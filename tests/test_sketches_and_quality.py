@@ -77,3 +77,17 @@ def test_quarantine_rows_follow_rules(spark):
     reasons = {r["reason"] for r in q.select("reason").distinct().collect()}
     assert reasons <= {"missing_required", "missing_severity", "bad_severity", "end_before_start", "zero_position"}
     assert "missing_required" in reasons
+
+
+def test_write_validated_splits_rows(spark, scratch):
+    import os
+
+    from roadpulse.operators import quality
+    raw = tables.reports(spark, sample_dir())
+    quality.write_validated(raw, os.path.join(scratch, "valid"), os.path.join(scratch, "bad"))
+    valid = spark.read.parquet(os.path.join(scratch, "valid"))
+    bad = spark.read.parquet(os.path.join(scratch, "bad"))
+    assert valid.columns == raw.columns
+    broken = quality.with_violations(raw).filter(F.size("violations") > 0).count()
+    assert valid.count() + broken == raw.count()
+    assert bad.count() == jobs.quarantine_invalid_reports(spark, sample_dir()).count()
