@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse import schema
@@ -48,14 +47,6 @@ def write_changelog(root: str):
     return write
 
 
-def read_changelog(spark: SparkSession, root: str, schema_ddl: str) -> DataFrame:
-    """Every batch's rows with their batch_id (empty before the first batch)."""
-    try:
-        return spark.read.parquet(root)
-    except Exception:
-        return spark.createDataFrame([], f"{schema_ddl}, batch_id int")
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Waits for an available-now query and re-raises its failure."""
     query.awaitTermination()

@@ -5,10 +5,8 @@ import csv
 import datetime as dt
 import io
 import math
-import os
 import re
 
-from pyspark.sql import functions as F
 
 from roadpulse import schema
 from roadpulse.sources import csv_files, tables

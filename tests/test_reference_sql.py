@@ -7,11 +7,12 @@ from roadpulse.operators.quality_sql import QUALITY_SQL
 from roadpulse.operators.reports_sql import REPORT_SQL
 from roadpulse.plans import jobs
 from roadpulse.plans.batch_sql import BATCH_SQL
+from roadpulse.sources.csv_files_sql import CSV_SQL
 from roadpulse.sources.uploads_sql import UPLOAD_SQL
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import sample_dir
 
-ALL_SQL = {**REPORT_SQL, **QUALITY_SQL, **UPLOAD_SQL, **CLUSTER_SQL, **BATCH_SQL}
+ALL_SQL = {**REPORT_SQL, **QUALITY_SQL, **UPLOAD_SQL, **CLUSTER_SQL, **BATCH_SQL, **CSV_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(ALL_SQL))
