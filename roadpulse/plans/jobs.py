@@ -21,9 +21,9 @@ def _master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of `data_dir`: cleaned and derived once per version
     of the input files, written to the shared folder and reused by every
     report, as the published master_clean is in production."""
-    raw = tables.reports(spark, data_dir)
-    return workspace.materialized(spark, "master_clean", workspace.input_fingerprint(raw),
-                                  lambda: features.master_clean(raw))
+    path = tables.table_path(data_dir, tables.REPORTS_TABLE)
+    return workspace.materialized(spark, "master_clean", workspace.files_fingerprint(spark, path),
+                                  lambda: features.master_clean(tables.read_reports(spark, path)))
 
 
 # Cleaning and features.

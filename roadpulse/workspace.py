@@ -44,15 +44,17 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "roadpulse", *parts)
 
 
-def input_fingerprint(df: DataFrame) -> str:
-    """A short hash of the files behind `df`: their paths, sizes and
-    modification times, read from Spark's file metadata. Any new, removed or
-    rewritten file changes it."""
-    files = (df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
-                       F.col("_metadata.file_modification_time").cast("string").alias("m"))
-             .distinct()
-             .agg(F.sort_array(F.collect_list(F.concat_ws("|", "p", "s", "m"))).alias("files")))
-    listing = files.first()["files"] or []
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of the files under `path`: their paths, sizes and
+    modification times, listed through Spark's binary-file source without
+    reading their content (one row per file, not per record). Any new,
+    removed or rewritten file changes it."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", "*.parquet").load(path)
+               .select(F.concat_ws("|", "path", F.col("length").cast("string"),
+                                   F.col("modificationTime").cast("string")).alias("f"))
+               .agg(F.sort_array(F.collect_list("f")).alias("files"))
+               .first()["files"]) or []
     return hashlib.sha1("\n".join(listing).encode("utf-8")).hexdigest()[:16]
 
 
