@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse import schema
 from roadpulse.config import CLEANING
 from roadpulse.functions import canonical_double
+from roadpulse.ml.dataset import content_key
 from roadpulse.operators import cleaning, features, reports
 from roadpulse.sources import sinks
 from roadpulse.streaming.arrivals import batch_folder
@@ -41,10 +42,13 @@ CLEAN_DOUBLES = [c for c in schema.CLEAN_COLUMNS if c in schema.DOUBLE_COLUMNS]
 
 def distinct_raw(stream: DataFrame) -> DataFrame:
     """The stream's rows over the kept columns, each distinct row once across
-    all batches. Doubles are made canonical so NaN equals NaN."""
+    all batches. Doubles are made canonical so NaN equals NaN. Rows are
+    deduplicated on a SHA-256 key of their values, so the state store keeps
+    32 bytes per distinct row instead of the row itself."""
     kept = stream.select(*[canonical_double(c).alias(c) if c in CLEAN_DOUBLES else F.col(c)
                            for c in schema.CLEAN_COLUMNS])
-    return kept.dropDuplicates()
+    keyed = kept.withColumn("_content", content_key(kept, schema.CLEAN_COLUMNS))
+    return keyed.dropDuplicates(["_content"]).drop("_content")
 
 
 def _through(df: DataFrame, batch_id: int) -> DataFrame:

@@ -62,19 +62,27 @@ def state_counts(spark: SparkSession, changelog: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reports")))
 
 
-def hourly_windows(stream: DataFrame, late_days: int = 30) -> DataFrame:
+def hourly_windows(stream: DataFrame, late_days: int = 30, state_ttl: str = "7 days") -> DataFrame:
     """Running rows and late rows per (hour of arrival, file). Files per hour
     are counted from these keys afterwards, since a distinct count cannot be
     kept as streaming state. Arrival times are wall-clock, so the hour is
-    cut arithmetically rather than through a time zone."""
+    cut arithmetically; a watermark on arrival time (read as UTC) lets Spark
+    drop an hour from the state once arrivals are `state_ttl` past it, as
+    files land in arrival order."""
     late = F.col("start_time") < F.col("received_at") - F.make_dt_interval(F.lit(late_days))
-    return (stream.groupBy(hour_floor(F.col("received_at")).alias("window_start"), "source_key")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, F.lit(1))).alias("late_rows")))
+    arrival = F.timestamp_seconds(F.unix_timestamp("received_at")).alias("arrival_instant")
+    timed = stream.select("received_at", "start_time", "source_key", arrival).withWatermark(
+        "arrival_instant", state_ttl)
+    return (timed.groupBy(F.window("arrival_instant", "1 hour").alias("w"),
+                          hour_floor(F.col("received_at")).alias("window_start"), "source_key")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, F.lit(1))).alias("late_rows"))
+            .drop("w"))
 
 
 def start_hourly_windows(stream: DataFrame, changelog: str, checkpoint: str,
-                         available_now: bool = True, late_days: int = 30) -> StreamingQuery:
-    return _start(hourly_windows(stream, late_days), changelog, checkpoint, available_now)
+                         available_now: bool = True, late_days: int = 30,
+                         state_ttl: str = "7 days") -> StreamingQuery:
+    return _start(hourly_windows(stream, late_days, state_ttl), changelog, checkpoint, available_now)
 
 
 def read_hourly_windows(spark: SparkSession, changelog: str) -> DataFrame:
