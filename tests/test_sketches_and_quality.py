@@ -71,6 +71,18 @@ def test_hotspot_centres_assign_rows_to_nearest(spark):
     assert sum(c["accidents"] for c in centres) == master.count()
     assert len(centres) == 12
 
+    def scaled(lat, lng):
+        return lat, lng * math.cos(math.radians(lat))
+
+    points = [scaled(r["start_lat"], r["start_lng"]) for r in master.select("start_lat", "start_lng").collect()]
+    means = [scaled(c["center_lat"], c["center_lng"]) for c in centres]
+    counts = [0] * len(means)
+    for x, y in points:
+        best = min(range(len(means)), key=lambda i: (x - means[i][0]) ** 2 + (y - means[i][1]) ** 2)
+        counts[best] += 1
+    moved = sum(abs(a - c["accidents"]) for a, c in zip(counts, centres)) / 2
+    assert moved <= 0.01 * len(points)
+
 
 def test_quarantine_rows_follow_rules(spark):
     q = jobs.quarantine_invalid_reports(spark, sample_dir())
