@@ -163,8 +163,12 @@ def _brute_force(rows):
     return sorted(out)
 
 
-def test_sample_files_match_python_csv(spark):
-    lines = tables.csv_lines(spark, sample_dir())
+import pytest
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sample_files_match_python_csv(spark, scale):
+    lines = tables.csv_lines(spark, sample_dir(scale))
     valid, _ = csv_files.ingest_csv_lines(lines)
     got = sorted(tuple(r) for r in valid.select(
         "source_key", "line_no", "id", "start_time", "description", "severity").collect())

@@ -125,3 +125,36 @@ def test_dispatch_starts_each_notification_once(spark, scratch):
     expected = sorted(r["event_id"] for r in uploads.accepted_notifications(events).collect())
     assert sorted(calls) == expected
     assert sorted(r["event_id"] for r in dispatch.dispatched(spark, log).collect()) == expected
+
+
+def test_replayed_refresh_batch_changes_nothing(spark, scratch, sample):
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
+    land(sample, landing, 1, 3)
+    arrivals.run_to_end(refresh.refresh_on_arrival(spark, arrivals.arrivals(spark, landing, 3), out, ckpt))
+    before = rows_of(refresh.manifest(spark, out))
+    master_before = refresh.published_table(spark, out, "master_clean").count()
+    # Run the last batch again by hand, as Spark does after a failure.
+    batch = refresh.distinct_raw(sample.filter(F.col("n") <= 3).drop("n"))
+    refresh._process(spark, out)(batch, 0)
+    assert rows_of(refresh.manifest(spark, out)) == before
+    assert refresh.published_table(spark, out, "master_clean").count() == master_before
+
+
+def test_scoring_stream_restart_equals_batch(spark, scratch, sample):
+    from roadpulse.ml import evaluation, search
+    from roadpulse.plans import model
+    from roadpulse.streaming import scoring
+    pool = [c for c in search.candidates() if c.name == "logistic_reg0.001"]
+    whole = sample.drop("n")
+    model.train(spark, whole, os.path.join(scratch, "model"), pool=pool)
+    stored = search.load_model(os.path.join(scratch, "model"))
+    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "scores", "ckpt"))
+    land(sample, landing, 1, 4)
+    arrivals.run_to_end(scoring.start_scoring(arrivals.arrivals(spark, landing, 2), stored, out, ckpt))
+    land(sample, landing, 5, FILES)
+    arrivals.run_to_end(scoring.start_scoring(arrivals.arrivals(spark, landing, 2), stored, out, ckpt))
+    streamed = spark.read.parquet(out)
+    batch = evaluation.score(stored, features.ml_ready(features.master_clean(whole)).distinct())
+    batch = batch.select("row_key", "predicted_severity").dropDuplicates(["row_key"])
+    assert streamed.count() == batch.count()
+    assert streamed.select("row_key", "predicted_severity").exceptAll(batch).count() == 0
