@@ -48,13 +48,18 @@ def clean_line() -> Column:
     return F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
 
 
-def assemble_records(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
+def assemble_records(lines: DataFrame, block_lines: int = 100_000,
+                     max_record_lines: int = 1000) -> DataFrame:
     """Joins the physical lines of each file into CSV records.
 
-    Returns (source_key, line_no, text): line_no is the record's first line,
-    text its lines joined by line breaks. A byte-order mark at the start of
-    line 1 and a carriage return at the end of any line are removed, and
-    blank lines between records are skipped."""
+    Returns (source_key, line_no, text, too_long): line_no is the record's
+    first line, text its lines joined by line breaks. A byte-order mark at
+    the start of line 1 and a carriage return at the end of any line are
+    removed, and blank lines between records are skipped. A record spanning
+    more than `max_record_lines` lines (an unterminated quote, in practice)
+    is not gathered: it comes back with too_long set and no text, so one bad
+    quote cannot pull the rest of a large file into a single task, and the
+    record is quarantined rather than lost."""
     base = lines.select(
         "source_key", "line_no", clean_line().alias("text"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("block"),
@@ -89,12 +94,16 @@ def assemble_records(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
                .withColumn("record_start", F.coalesce(F.col("start_in_block"), F.col("carried_start"))))
 
     kept = scanned.filter(~(F.col("is_start") & (F.col("text") == "")) & F.col("record_start").isNotNull())
+    within = F.col("line_no") - F.col("record_start") < F.lit(max_record_lines)
     records = kept.groupBy("source_key", "record_start").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+        F.array_sort(F.collect_list(F.when(within, F.struct("line_no", "text")))).alias("parts"),
+        F.max(F.col("line_no") - F.col("record_start")).alias("span"))
+    too_long = F.col("span") >= F.lit(max_record_lines)
     return records.select(
         "source_key",
         F.col("record_start").cast("int").alias("line_no"),
-        F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
+        F.when(~too_long, F.array_join(F.transform("parts", lambda p: p["text"]), "\n")).alias("text"),
+        too_long.alias("too_long"),
     )
 
 
@@ -173,7 +182,9 @@ def parse_records(records: DataFrame, header_lines: DataFrame | None = None) ->
     # Each file's header gives, once per file, the position of every standard
     # column; records then pick their fields by position. Typing happens in a
     # separate projection so every generated method stays small.
-    reason = (F.when(F.col("header").isNull(), F.lit("missing_header"))
+    too_long = F.coalesce(F.col("too_long"), F.lit(False)) if "too_long" in records.columns else F.lit(False)
+    reason = (F.when(too_long, F.lit("record_too_long"))
+              .when(F.col("header").isNull(), F.lit("missing_header"))
               .when(~F.col("header_ok"), F.lit("bad_header"))
               .when(F.size("fields") != len(schema.REPORT_COLUMNS), F.lit("wrong_field_count"))
               .when(~_fully_split(F.col("text"), F.col("fields")), F.lit("malformed_quotes")))
@@ -201,9 +212,10 @@ def parse_records(records: DataFrame, header_lines: DataFrame | None = None) ->
     return valid, quarantined
 
 
-def ingest_csv_lines(lines: DataFrame, block_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
+def ingest_csv_lines(lines: DataFrame, block_lines: int = 100_000,
+                     max_record_lines: int = 1000) -> tuple[DataFrame, DataFrame]:
     """Landed CSV text to (typed report rows, quarantined records)."""
-    return parse_records(assemble_records(lines, block_lines), file_headers(lines))
+    return parse_records(assemble_records(lines, block_lines, max_record_lines), file_headers(lines))
 
 
 def ingest_counts(valid: DataFrame, quarantined: DataFrame) -> DataFrame:

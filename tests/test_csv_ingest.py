@@ -188,3 +188,13 @@ def test_duplicate_files(spark):
         groups.setdefault(tuple(body), []).append(key)
     expected = sorted((k, min(keys), len(keys)) for keys in groups.values() if len(keys) > 1 for k in keys)
     assert got == expected and len(got) >= 2
+
+
+def test_unterminated_quote_is_quarantined_not_gathered(spark):
+    lines = _csv_text(SENDER_HEADER, [_record(ID=f"C-{i}") for i in range(1, 7)])
+    # A made-up broken record: its description opens a quote that never closes.
+    lines.insert(2, lines[1].replace("Crash on Main St", '"Crash on Main St'))
+    valid, bad = csv_files.ingest_csv_lines(_lines_df(spark, {"c.csv": lines}), max_record_lines=3)
+    assert valid.count() == 1
+    reasons = sorted((r["line_no"], r["reason"]) for r in bad.collect())
+    assert reasons == [(3, "record_too_long")]
