@@ -103,3 +103,15 @@ def test_write_validated_splits_rows(spark, scratch):
     broken = quality.with_violations(raw).filter(F.size("violations") > 0).count()
     assert valid.count() + broken == raw.count()
     assert bad.count() == jobs.quarantine_invalid_reports(spark, sample_dir()).count()
+
+
+def test_connected_components_on_a_long_chain(spark):
+    from roadpulse.operators import clusters
+    n = 300
+    ids = [f"n{i:04d}" for i in range(n)]
+    # A made-up path graph, plus one separate pair.
+    nodes = spark.createDataFrame([(i,) for i in ids + ["x1", "x2"]], "id string")
+    edges = spark.createDataFrame([(ids[i], ids[i + 1]) for i in range(n - 1)] + [("x2", "x1")], "a string, b string")
+    comp = {r["id"]: r["component"] for r in clusters.connected_components(nodes, edges, max_rounds=20).collect()}
+    assert all(comp[i] == "n0000" for i in ids)
+    assert comp["x1"] == comp["x2"] == "x1"
