@@ -106,6 +106,11 @@ _SLOTS = {"as_double": "double", "as_long": "bigint", "as_bool": "boolean", "as_
           "as_text": "string"}
 
 
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first `n` rows of a table, to look at next to its profile."""
+    return df.limit(n)
+
+
 def column_quality_report(raw: DataFrame) -> DataFrame:
     """Per column: total rows, NULLs, NaNs and distinct non-NULL values.
 

@@ -181,3 +181,19 @@ def test_reports_from_partials_equal_direct_reports(spark):
         parts = reports.report_partials(halves[0], keys).unionByName(reports.report_partials(halves[1], keys))
         assert ([tuple(r) for r in reports.finish_report(name, parts).collect()]
                 == [tuple(r) for r in reports.PUBLISHED_REPORTS[name](master).collect()]), name
+
+
+def test_standardize_names_on_sender_spelling(spark):
+    df = spark.createDataFrame([tuple(range(len(schema.SENDER_COLUMNS)))], schema.SENDER_COLUMNS)
+    assert cleaning.standardize_names(df).columns == schema.REPORT_COLUMNS
+    renamed = cleaning.standardize_names(df, overrides={"ID": "report_id"})
+    assert renamed.columns[0] == "report_id"
+
+
+def test_table_preview_and_profile(spark):
+    from roadpulse.operators import quality
+    raw = raw_rows(spark, [{"id": f"A-{i}", "city": None if i % 2 else "X"} for i in range(8)])
+    assert quality.preview(raw, 5).count() == 5
+    prof = {r["column_name"]: r for r in quality.table_profile([("raw", raw)]).collect()}
+    assert prof["city"]["null_count"] == 4 and prof["city"]["row_count"] == 8
+    assert prof["start_time"]["data_type"] == "timestamp_ntz" and prof["id"]["position"] == 1
