@@ -34,18 +34,22 @@ def incidents_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def master_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table: clean rows plus calendar parts, clearance minutes and rush-hour and weekend flags."""
     return _master(spark, data_dir)
 
 
 def ml_ready(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table: the feature table without identifiers of place and time."""
     return features.ml_ready(_master(spark, data_dir))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, duplicates removed, incomplete rows removed and rows left by cleaning."""
     return cleaning.cleaning_audit(tables.reports(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, type and NULL count of every column, before (raw) and after (master) processing."""
     raw = tables.reports(spark, data_dir)
     return quality.table_profile([("raw", raw), ("master", _master(spark, data_dir))])
 
@@ -53,182 +57,225 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # The five published reports.
 
 def state_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per state, largest first."""
     return reports.state_hotspots(_master(spark, data_dir))
 
 
 def rush_hour_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and mean severity inside and outside rush hour."""
     return reports.rush_hour_impact(_master(spark, data_dir))
 
 
 def weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean severity per weather condition with more than 20 accidents, most severe first."""
     return reports.weather_impact(_master(spark, data_dir))
 
 
 def traffic_signals_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean severity and mean clearance time at traffic signals versus elsewhere."""
     return reports.traffic_signals_analysis(_master(spark, data_dir))
 
 
 def slowest_cities_to_clear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean clearance time per (city, state) with more than 10 accidents, slowest first."""
     return reports.slowest_cities_to_clear(_master(spark, data_dir))
 
 
 # The SQL-style reports.
 
 def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten (city, state) pairs with the most accidents."""
     return reports.top_cities(_master(spark, data_dir))
 
 
 def count_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per named weekday, busiest first."""
     return reports.count_by_weekday(_master(spark, data_dir))
 
 
 def most_severe_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five states with the highest mean severity among states with more than 100 accidents."""
     return reports.most_severe_states(_master(spark, data_dir))
 
 
 def severity_by_visibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean severity and rows per visibility band, most severe first."""
     return reports.severity_by_visibility(_master(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per calendar month, all years pooled, in month order."""
     return reports.monthly_trend(_master(spark, data_dir))
 
 
 # Dashboard tables.
 
 def geo_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and mean severity per one-degree grid cell, for the risk map."""
     return reports.geo_risk_grid(_master(spark, data_dir))
 
 
 def city_clearance_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty (city, state) pairs with the longest mean clearance time."""
     return reports.city_clearance_ranking(_master(spark, data_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per (weekday, hour), the commuter matrix."""
     return reports.weekday_hour_heatmap(_master(spark, data_dir))
 
 
 def weather_severity_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per weather condition split by severity level."""
     return reports.weather_severity_stack(_master(spark, data_dir))
 
 
 def signal_impact_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean affected road length at traffic signals versus elsewhere."""
     return reports.signal_impact_distance(_master(spark, data_dir))
 
 
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dashboard row per state: volume, severity, severe share, clearance time and timing shares."""
     return reports.state_summary(_master(spark, data_dir))
 
 
 def road_feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, severity and clearance time with and without each of the thirteen road features."""
     return reports.road_feature_impact(_master(spark, data_dir))
 
 
 def year_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and mean severity per (year, month), in time order."""
     return reports.year_month_trend(_master(spark, data_dir))
 
 
 def rush_hour_weekend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, severity and clearance time for rush hour crossed with weekend."""
     return reports.rush_hour_weekend_matrix(_master(spark, data_dir))
 
 
 def hourly_severity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, mean severity and clearance time per hour of day."""
     return reports.hourly_severity_profile(_master(spark, data_dir))
 
 
 def county_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents and mean severity per (county, state), largest first."""
     return reports.county_hotspots(_master(spark, data_dir))
 
 
 def day_night_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, severity and clearance time by daylight versus night."""
     return reports.day_night_severity(_master(spark, data_dir))
 
 
 def wind_direction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and mean severity per wind direction, spellings merged."""
     return reports.wind_direction_summary(_master(spark, data_dir))
 
 
 def severity_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each severity level per year."""
     return reports.severity_share_by_year(_master(spark, data_dir))
 
 
 def city_rank_within_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three busiest cities of each state, ties sharing a rank."""
     return reports.city_rank_within_state(_master(spark, data_dir))
 
 
 def state_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents per (state, year) with the change from the previous year."""
     return reports.state_year_growth(_master(spark, data_dir))
 
 
 def state_daily_rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily accidents per state with a trailing seven-day mean."""
     return reports.state_daily_rolling_counts(_master(spark, data_dir))
 
 
 def severity4_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tenth-of-a-degree cells where severity-4 accidents make up the largest share."""
     return reports.severity4_hotspot_cells(_master(spark, data_dir))
 
 
 def clearance_time_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows with negative or longer than seven-day clearance times, for review."""
     return reports.clearance_time_anomalies(_master(spark, data_dir))
 
 
 def clearance_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile clearance time per state."""
     return sketches.clearance_time_percentiles(_master(spark, data_dir))
 
 
 # Raw-feed quality.
 
 def quarantine_invalid_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw reports that break a validation rule, one row per broken rule."""
     return quality.quarantine_invalid_reports(tables.reports(spark, data_dir))
 
 
 def column_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL, NaN and distinct-value counts for every raw column."""
     return quality.column_quality_report(tables.reports(spark, data_dir))
 
 
 def duplicate_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of raw reports that cleaning collapses into one row."""
     return quality.duplicate_report_groups(tables.reports(spark, data_dir))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate groups shared by each pair of feeds."""
     return quality.feed_overlap(tables.reports(spark, data_dir))
 
 
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities written several ways (case, spaces, Unicode forms) within one state."""
     return quality.city_name_variants(tables.reports(spark, data_dir))
 
 
 def upload_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: rows, distinct reports, time range, late and incomplete rows."""
     return quality.upload_file_stats(tables.reports(spark, data_dir))
 
 
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late reports land, per month of arrival."""
     return quality.late_report_audit(tables.reports(spark, data_dir))
 
 
 def street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty road segments with the most distinct reports."""
     return quality.street_hotspots(tables.reports(spark, data_dir))
 
 
 def report_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed report table: the newest version of each report id."""
     return upsert.latest_by_key(tables.reports(spark, data_dir))
 
 
 def approx_distinct_cities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cities per state from an HLL sketch."""
     return sketches.approx_distinct_cities_per_state(tables.reports(spark, data_dir))
 
 
 def approx_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty (street, state) groups with the most raw rows."""
     return sketches.approx_top_streets(tables.reports(spark, data_dir))
 
 
 # Landing bucket.
 
 def upload_trigger_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bucket notifications that start a processing run, once per event id."""
     return uploads.accepted_notifications(tables.upload_events(spark, data_dir))
 
 
 def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report files announced by notifications against files whose rows landed."""
     return uploads.upload_reconciliation(tables.upload_events(spark, data_dir),
                                          tables.reports(spark, data_dir),
                                          tables.csv_lines(spark, data_dir))
@@ -237,11 +284,13 @@ def upload_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Landed CSV files.
 
 def csv_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed report rows parsed from landed CSV files."""
     valid, _ = csv_files.ingest_csv_lines(tables.csv_lines(spark, data_dir))
     return valid
 
 
 def duplicate_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV files whose text repeats another file exactly."""
     return csv_files.duplicate_files(tables.csv_lines(spark, data_dir))
 
 
@@ -267,48 +316,59 @@ def _trained(spark: SparkSession, data_dir: str) -> str:
 
 
 def training_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled training rows with a deterministic train, validation or test split."""
     return dataset.training_split(features.ml_ready(_master(spark, data_dir)))
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy per split of always predicting the most common training severity."""
     return dataset.majority_baseline(training_split(spark, data_dir))
 
 
 def severity_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches the candidate models, stores the most accurate and returns the leaderboard."""
     return model.train(spark, tables.reports(spark, data_dir), _model_dir(spark, data_dir))
 
 
 def severity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's predictions and class probabilities for the test rows."""
     return model.test_predictions(spark, _trained(spark, data_dir)).drop("state")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, macro F1 and weighted F1 of the test predictions."""
     return evaluation.classification_metrics(model.test_predictions(spark, _trained(spark, data_dir)))
 
 
 def confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted severity counts on the test rows."""
     return evaluation.confusion(model.test_predictions(spark, _trained(spark, data_dir)))
 
 
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class support, precision, recall and F1 of the test predictions."""
     return evaluation.class_scores(model.test_predictions(spark, _trained(spark, data_dir))).drop("correct")
 
 
 def prediction_accuracy_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test accuracy and severe-case recall per state."""
     return evaluation.accuracy_by_group(model.test_predictions(spark, _trained(spark, data_dir)), "state")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source feature's share of the stored model's importance, ranked."""
     return model.importance(spark, _trained(spark, data_dir))
 
 
 # Clustering.
 
 def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports of one incident from different feeds, linked by place and time."""
     return clusters.incident_clusters(tables.reports(spark, data_dir))
 
 
 def hotspot_centers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve accident hotspot centres from k-means on coordinates."""
     return clusters.hotspot_centers(_master(spark, data_dir))
 
 
