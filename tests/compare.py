@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a reference result."""
+"""Order-insensitive comparison of a Spark result with an expected result."""
 
 from __future__ import annotations
 
