@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from collections.abc import Callable
 
@@ -66,12 +67,30 @@ def _committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _pointer(spark: SparkSession, path: str) -> str | None:
+    try:
+        row = spark.read.text(path).first()
+    except Exception:
+        return None
+    return row["value"].strip() if row is not None and row["value"] else None
+
+
 def materialized(spark: SparkSession, name: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
     """The table `build()` written once under the shared folder for this
     input version and read back from then on. A written table also cuts the
     lineage: later jobs and retried tasks start from Parquet, not from the
-    cleaning shuffle."""
-    path = work_dir(spark, "tables", name, tag)
-    if not _committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    cleaning shuffle.
+
+    Each writer fills a version folder of its own and then points a small
+    `_current` marker at it, so two jobs filling the same table at once never
+    write into each other's files; readers follow the marker to a complete
+    version."""
+    root = work_dir(spark, "tables", name, tag)
+    current = _pointer(spark, os.path.join(root, "_current"))
+    if current and _committed(spark, os.path.join(root, current)):
+        return spark.read.parquet(os.path.join(root, current))
+    version = uuid.uuid4().hex
+    build().write.mode("errorifexists").parquet(os.path.join(root, version))
+    (spark.createDataFrame([(version,)], "value string").coalesce(1)
+     .write.mode("overwrite").text(os.path.join(root, "_current")))
+    return spark.read.parquet(os.path.join(root, version))
