@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, decontamination, exact_dedup, sharding
+from roadpulse.llm import (bpe, decontamination, exact_dedup, language, licenses, passages, sharding, token_counts,
+                           toxicity)
 
 SHARDS = 40
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +45,39 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents equal up to white space, and the one of each that stays."""
     return exact_dedup.exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"), ["doc_id"])
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host."""
+    pages = language.page_columns(_table(spark, data_dir, "pages"))
+    model = language.learn_trigrams(_table(spark, data_dir, "documents"))
+    found = language.identify(pages, model, "page_text", "page_host", "page_suffix", "page_declared")
+    return found.select("doc.page_id", F.col("doc.page_host").alias("host"), F.col("doc.page_declared").alias("declared"),
+                        "language", "confidence")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of unigram tokens of every document."""
+    pieces = token_counts.read_pieces(_vocabulary(PIECE_VOCABULARY))
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), pieces, ["doc_id"])
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned without the held-out fifth."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    model = toxicity.train(docs.join(labels.filter(~held_out).select("doc_id", "toxic"), "doc_id"))
+    return toxicity.score(docs, model, ["doc_id"]).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and what remains."""
+    cut = passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return cut.select("doc.doc_id", "n_sentences", "n_removed", (F.col("n_removed") > 0).alias("has_repeats"),
+                      F.sha2(F.coalesce("remaining_text", F.lit("")).cast("binary"), 256).alias("remaining_sha256"))
