@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (bpe, decontamination, exact_dedup, language, licenses, passages, sharding, token_counts,
-                           toxicity)
+from roadpulse.llm import (bpe, decontamination, exact_dedup, jaccard_join, language, licenses, passages, sharding,
+                           token_counts, toxicity)
 
 SHARDS = 40
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +81,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return cut.select("doc.doc_id", "n_sentences", "n_removed", (F.col("n_removed") > 0).alias("has_repeats"),
                       F.sha2(F.coalesce("remaining_text", F.lit("")).cast("binary"), 256).alias("remaining_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents connected by a shingle similarity of 0.8 or more."""
+    return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
