@@ -37,10 +37,6 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 BOOLEAN_VALUES = ("true", "false")
 
 
-def _quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
-
-
 def clean_line() -> Column:
     """A line without its trailing carriage return, and line 1 without a
     leading byte-order mark."""
@@ -48,63 +44,90 @@ def clean_line() -> Column:
     return F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
 
 
-def assemble_records(lines: DataFrame, block_lines: int = 100_000,
-                     max_record_lines: int = 1000) -> DataFrame:
+# A line that starts outside a quoted field and ends inside one: whole fields,
+# then a quote that nothing closes. A quote opens a field only at its start.
+OPEN_AT_END = r'^(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+$'
+
+
+def _with_states(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Adds, for every row, whether it starts inside a quoted field, given that
+    the first row of its `keys` starts outside (`after_outside`) or inside
+    (`after_inside`) one.
+
+    `ends_outside_start` and `ends_inside_start` say whether a row ends inside
+    a quoted field for either start. Where both agree the row settles the
+    state; otherwise it passes the state on or flips it. So the state of a row
+    is that of the last settling row before it, turned by the flips between."""
+    rows = Window.partitionBy(*keys).orderBy(order)
+    before, upto = (rows.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
+    plain, quoted = F.col("ends_outside_start"), F.col("ends_inside_start")
+    flipped = df.withColumn("_flips", F.sum((plain & ~quoted).cast("int")).over(upto))
+    settled = F.last(F.when(plain == quoted, F.struct(plain.alias("state"), F.col("_flips").alias("flips"))), True)
+    stepped = (flipped.withColumn("_settled", settled.over(before))
+               .withColumn("_turns", F.coalesce(F.lag("_flips").over(rows), F.lit(0))
+                           - F.coalesce(F.col("_settled.flips"), F.lit(0))))
+    odd = F.col("_turns") % 2 == 1
+    return (stepped.withColumn("after_outside", F.coalesce(F.col("_settled.state"), F.lit(False)) != odd)
+            .withColumn("after_inside", F.coalesce(F.col("_settled.state"), F.lit(True)) != odd)
+            .drop("_flips", "_settled", "_turns"))
+
+
+def assemble_records(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
     """Joins the physical lines of each file into CSV records.
 
-    Returns (source_key, line_no, text, too_long): line_no is the record's
+    Returns (source_key, line_no, text, unterminated): line_no is the record's
     first line, text its lines joined by line breaks. A byte-order mark at
     the start of line 1 and a carriage return at the end of any line are
-    removed, and blank lines between records are skipped. A record spanning
-    more than `max_record_lines` lines (an unterminated quote, in practice)
-    is not gathered: it comes back with too_long set and no text, so one bad
-    quote cannot pull the rest of a large file into a single task, and the
-    record is quarantined rather than lost."""
+    removed, and blank lines between records are skipped. A record may have
+    any length. One whose quote is still open at the end of its file comes
+    back as unterminated and without text: its lines, which may be most of the
+    file, are not gathered.
+
+    Lines are read in blocks, so no task orders a whole file; what the blocks
+    pass on is worked out from one row per block."""
+    text = clean_line()
     base = lines.select(
-        "source_key", "line_no", clean_line().alias("text"),
+        "source_key", "line_no", text.alias("text"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("block"),
-    ).withColumn("quotes", _quote_count(F.col("text")))
-
-    # Level 1: quotes per block, then a running total over the (few) blocks.
-    per_block = base.groupBy("source_key", "block").agg(F.sum("quotes").alias("block_quotes"))
-    blocks_before = Window.partitionBy("source_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.withColumn("quotes_before_block",
-                                     F.coalesce(F.sum("block_quotes").over(blocks_before), F.lit(0)))
-
-    # Level 2: running total inside each block.
-    in_block = Window.partitionBy("source_key", "block").orderBy("line_no")
-    lines_before = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    scanned = (base.join(per_block.select("source_key", "block", "quotes_before_block"), ["source_key", "block"])
-               .withColumn("quotes_before",
-                           F.col("quotes_before_block")
-                           + F.coalesce(F.sum("quotes").over(lines_before), F.lit(0)))
-               .withColumn("is_start", F.col("quotes_before") % 2 == 0))
-
-    # The record a line belongs to: the last start at or before it. Inside a
-    # block that is a running max; a block opening inside a record takes the
-    # last start of the blocks before it.
-    upto_line = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    scanned = scanned.withColumn(
-        "start_in_block", F.max(F.when(F.col("is_start"), F.col("line_no"))).over(upto_line))
-    last_start = (scanned.groupBy("source_key", "block")
-                  .agg(F.max(F.when(F.col("is_start"), F.col("line_no"))).alias("block_last_start")))
-    last_start = last_start.withColumn(
-        "carried_start", F.max("block_last_start").over(blocks_before))
-    scanned = (scanned.join(last_start.select("source_key", "block", "carried_start"), ["source_key", "block"])
-               .withColumn("record_start", F.coalesce(F.col("start_in_block"), F.col("carried_start"))))
-
-    kept = scanned.filter(~(F.col("is_start") & (F.col("text") == "")) & F.col("record_start").isNotNull())
-    within = F.col("line_no") - F.col("record_start") < F.lit(max_record_lines)
-    records = kept.groupBy("source_key", "record_start").agg(
-        F.array_sort(F.collect_list(F.when(within, F.struct("line_no", "text")))).alias("parts"),
-        F.max(F.col("line_no") - F.col("record_start")).alias("span"))
-    too_long = F.col("span") >= F.lit(max_record_lines)
-    return records.select(
-        "source_key",
-        F.col("record_start").cast("int").alias("line_no"),
-        F.when(~too_long, F.array_join(F.transform("parts", lambda p: p["text"]), "\n")).alias("text"),
-        too_long.alias("too_long"),
-    )
+        text.rlike(OPEN_AT_END).alias("ends_outside_start"),
+        F.concat(F.lit('"'), text).rlike(OPEN_AT_END).alias("ends_inside_start"))
+    scanned = _with_states(base, ["source_key", "block"], "line_no")
+
+    def after(state: str) -> Column:
+        return F.when(F.col(state), F.col("ends_inside_start")).otherwise(F.col("ends_outside_start"))
+
+    def last_start(state: str) -> Column:
+        return F.max(F.when(~F.col(state), F.col("line_no")))
+
+    ends = F.max(F.struct("line_no", after("after_outside").alias("plain"), after("after_inside").alias("quoted")))
+    blocks = (scanned.groupBy("source_key", "block")
+              .agg(ends.alias("ends"), last_start("after_outside").alias("start_plain"),
+                   last_start("after_inside").alias("start_quoted"))
+              .select("source_key", "block", "start_plain", "start_quoted",
+                      F.col("ends.plain").alias("ends_outside_start"), F.col("ends.quoted").alias("ends_inside_start")))
+    in_file = Window.partitionBy("source_key").orderBy("block")
+    blocks = (_with_states(blocks, ["source_key"], "block")
+              .withColumn("inside", F.col("after_outside"))
+              .withColumn("start", F.when(F.col("inside"), F.col("start_quoted")).otherwise(F.col("start_plain")))
+              .withColumn("carried", F.max("start").over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("file_start", F.max("start").over(Window.partitionBy("source_key")))
+              .withColumn("file_open", F.max(F.struct("block", after("inside").alias("open")))
+                          .over(Window.partitionBy("source_key"))["open"])
+              .select("source_key", "block", "inside", "carried", "file_start", "file_open"))
+
+    upto_line = (Window.partitionBy("source_key", "block").orderBy("line_no")
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    placed = (scanned.join(blocks, ["source_key", "block"])
+              .withColumn("is_start", ~F.when(F.col("inside"), F.col("after_inside")).otherwise(F.col("after_outside")))
+              .withColumn("record_start", F.coalesce(
+                  F.max(F.when(F.col("is_start"), F.col("line_no"))).over(upto_line), F.col("carried")))
+              .withColumn("unterminated", F.col("file_open") & (F.col("record_start") == F.col("file_start"))))
+    kept = placed.filter(~(F.col("is_start") & (F.col("text") == "")))
+    records = kept.groupBy("source_key", "record_start", "unterminated").agg(
+        F.array_sort(F.collect_list(F.when(~F.col("unterminated"), F.struct("line_no", "text")))).alias("parts"))
+    joined = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
+    return records.select("source_key", F.col("record_start").cast("int").alias("line_no"),
+                          F.when(~F.col("unterminated"), joined).alias("text"), "unterminated")
 
 
 def split_fields(text: Column) -> Column:
@@ -182,12 +205,10 @@ def parse_records(records: DataFrame, header_lines: DataFrame | None = None) ->
     # Each file's header gives, once per file, the position of every standard
     # column; records then pick their fields by position. Typing happens in a
     # separate projection so every generated method stays small.
-    too_long = F.coalesce(F.col("too_long"), F.lit(False)) if "too_long" in records.columns else F.lit(False)
-    reason = (F.when(too_long, F.lit("record_too_long"))
-              .when(F.col("header").isNull(), F.lit("missing_header"))
+    reason = (F.when(F.coalesce(F.array_join("header", ""), F.lit("")) == "", F.lit("missing_header"))
               .when(~F.col("header_ok"), F.lit("bad_header"))
-              .when(F.size("fields") != len(schema.REPORT_COLUMNS), F.lit("wrong_field_count"))
-              .when(~_fully_split(F.col("text"), F.col("fields")), F.lit("malformed_quotes")))
+              .when(F.col("unterminated") | ~_fully_split(F.col("text"), F.col("fields")), F.lit("malformed_quotes"))
+              .when(F.size("fields") != len(schema.REPORT_COLUMNS), F.lit("wrong_field_count")))
     checked = body.select("source_key", "line_no", reason.alias("reason"), "positions", "fields")
     well_formed = checked.filter(F.col("reason").isNull())
     # One array transform unquotes every field in standard order; keeping it
@@ -212,10 +233,9 @@ def parse_records(records: DataFrame, header_lines: DataFrame | None = None) ->
     return valid, quarantined
 
 
-def ingest_csv_lines(lines: DataFrame, block_lines: int = 100_000,
-                     max_record_lines: int = 1000) -> tuple[DataFrame, DataFrame]:
+def ingest_csv_lines(lines: DataFrame, block_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """Landed CSV text to (typed report rows, quarantined records)."""
-    return parse_records(assemble_records(lines, block_lines, max_record_lines), file_headers(lines))
+    return parse_records(assemble_records(lines, block_lines), file_headers(lines))
 
 
 def ingest_counts(valid: DataFrame, quarantined: DataFrame) -> DataFrame:
@@ -247,7 +267,10 @@ def duplicate_files(lines: DataFrame) -> DataFrame:
     candidates = (prints.join(groups.filter(F.col("members") >= 2), fp)
                   .select("source_key", "original", "n_lines"))
     mine = lines.join(candidates.filter(F.col("source_key") != F.col("original")), "source_key")
-    theirs = lines.select(F.col("source_key").alias("original"), "line_no", F.col("line").alias("their_line"))
+    # Only the files that others may repeat are read on the other side.
+    originals = candidates.select(F.col("original").alias("source_key")).distinct()
+    theirs = (lines.join(originals, "source_key", "left_semi")
+              .select(F.col("source_key").alias("original"), "line_no", F.col("line").alias("their_line")))
     matched = (mine.join(theirs, ["original", "line_no"])
                .filter(F.col("line") == F.col("their_line"))
                .groupBy("source_key", "original", "n_lines").agg(F.count(F.lit(1)).alias("same")))

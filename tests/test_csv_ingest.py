@@ -130,25 +130,12 @@ def _brute_force(rows):
     types = dict(schema.REPORT_FIELDS)
     for key, lines in by_file.items():
         lines.sort()
-        text_lines = [ln.rstrip("\r") for _, ln in lines]
+        text_lines = [ln.removesuffix("\r") for _, ln in lines]
         text_lines[0] = text_lines[0].lstrip(csv_files.BYTE_ORDER_MARK)
-        starts, quotes = [], 0
-        for (line_no, _), ln in zip(lines, text_lines):
-            starts.append(quotes % 2 == 0)
-            quotes += ln.count('"')
-        records, cur = [], None
-        for (line_no, _), ln, is_start in zip(lines, text_lines, starts):
-            if is_start:
-                cur = [line_no, [ln]]
-                records.append(cur)
-            else:
-                cur[1].append(ln)
-        header = [schema.standard_name(h) for h in next(csv.reader([records[0][1][0]]))]
-        for line_no, parts in records[1:]:
-            text = "\n".join(parts)
-            if text == "":
-                continue
-            fields = next(csv.reader(io.StringIO(text)), [])
+        reader, start = csv.reader(io.StringIO("\n".join(text_lines), newline="")), 1
+        header = [schema.standard_name(h) for h in next(reader)]
+        for fields in reader:
+            line_no, start = start + 1, reader.line_num
             if len(fields) != 46:
                 continue
             row = dict(zip(header, fields))
@@ -190,11 +177,36 @@ def test_duplicate_files(spark):
     assert got == expected and len(got) >= 2
 
 
-def test_unterminated_quote_is_quarantined_not_gathered(spark):
+def _ingested(spark, lines, **options):
+    valid, bad = csv_files.ingest_csv_lines(_lines_df(spark, {"c.csv": lines}), **options)
+    return ({r["line_no"]: r["description"] for r in valid.collect()},
+            sorted((r["line_no"], r["reason"]) for r in bad.collect()))
+
+
+@pytest.mark.parametrize("block_lines", [1, 2, 100_000])
+def test_quotes_inside_plain_fields_cost_no_other_record(spark, block_lines):
+    lines = _csv_text(SENDER_HEADER, [_record(ID=f"C-{i}") for i in range(1, 7)])
+    # Made-up street names: a quote that does not start its field is plain text.
+    lines[2] = lines[2].replace("Crash on Main St", '6" pipe on Main St')
+    lines[4] = lines[4].replace("Crash on Main St", '"Crash" on Main St')
+    valid, bad = _ingested(spark, lines, block_lines=block_lines)
+    assert sorted(valid) == [2, 3, 4, 6, 7] and valid[3] == '6" pipe on Main St'
+    assert bad == [(5, "malformed_quotes")]
+
+
+@pytest.mark.parametrize("block_lines", [7, 100_000])
+def test_a_record_of_many_lines_is_valid(spark, block_lines):
+    text = "\n".join(f"line {i}, \"\"{i}\"\"" for i in range(1100))
+    lines = _csv_text(SENDER_HEADER, [_record(ID="C-1"), _record(ID="C-2"), _record(ID="C-3")])
+    lines[2:3] = lines[2].replace("Crash on Main St", f'"{text}"').split("\n")
+    valid, bad = _ingested(spark, lines, block_lines=block_lines)
+    assert sorted(valid) == [2, 3, 1103] and bad == []
+    assert valid[3] == text.replace('""', '"')
+
+
+def test_a_quote_open_at_the_end_of_the_file_is_quarantined(spark):
     lines = _csv_text(SENDER_HEADER, [_record(ID=f"C-{i}") for i in range(1, 7)])
     # A made-up broken record: its description opens a quote that never closes.
     lines.insert(2, lines[1].replace("Crash on Main St", '"Crash on Main St'))
-    valid, bad = csv_files.ingest_csv_lines(_lines_df(spark, {"c.csv": lines}), max_record_lines=3)
-    assert valid.count() == 1
-    reasons = sorted((r["line_no"], r["reason"]) for r in bad.collect())
-    assert reasons == [(3, "record_too_long")]
+    valid, bad = _ingested(spark, lines, block_lines=3)
+    assert sorted(valid) == [2] and bad == [(3, "malformed_quotes")]
