@@ -13,7 +13,6 @@ from roadpulse.functions.columns import (
     is_missing,
     mean_severity,
     mean_minutes,
-    row_key,
     rush_hour_flag,
     visibility_band,
     weekend_flag,

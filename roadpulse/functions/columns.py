@@ -125,13 +125,6 @@ def mean_minutes(start: str | Column = "start_time", end: str | Column = "end_ti
     return F.sum(duration_seconds(start, end)).cast("double") / F.lit(60.0) / F.count(F.lit(1))
 
 
-def row_key(columns: Iterable[str]) -> Column:
-    """A content key: SHA-256 of the JSON of the given columns. Equal values
-    give equal keys; NULL and NaN are spelled out, so distinct rows differ."""
-    cols = list(columns)
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
-
-
 def epoch_seconds(c: str | Column) -> Column:
     """Seconds since 1970-01-01 00:00 of a wall-clock time, with its fraction,
     as a decimal. Independent of the session time zone."""

@@ -22,8 +22,12 @@ def _canonical(df: DataFrame, columns: Sequence[str]) -> list[Column]:
 
 def content_key(df: DataFrame, columns: Sequence[str] = tuple(schema.ML_COLUMNS)) -> Column:
     """SHA-256 of the row's values: equal rows share a key, different rows
-    (NULL and NaN spelled out, 0.0 equal to -0.0) get different keys."""
-    return F.sha2(F.to_json(F.struct(*_canonical(df, columns)), {"ignoreNullFields": "false"}), 256)
+    (NULL and NaN spelled out, 0.0 equal to -0.0, times to the microsecond)
+    get different keys."""
+    times = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))}
+    values = [F.col(c).cast("string").alias(c) if c in times else v
+              for c, v in zip(columns, _canonical(df, columns))]
+    return F.sha2(F.to_json(F.struct(*values), {"ignoreNullFields": "false"}), 256)
 
 
 def content_bucket(df: DataFrame, columns: Sequence[str], buckets: int = 10000) -> Column:

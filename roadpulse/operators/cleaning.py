@@ -100,7 +100,3 @@ def cleaning_audit(raw: DataFrame, config: CleaningConfig = CLEANING) -> DataFra
         F.coalesce(F.col("incomplete_removed"), F.lit(0)).cast("long").alias("incomplete_removed"),
         (F.col("_distinct") - F.coalesce(F.col("incomplete_removed"), F.lit(0))).cast("long").alias("cleaned_rows"),
     )
-
-
-def raw_double_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]

@@ -98,23 +98,10 @@ TOP_CITIES_SQL = MASTER_CLEAN_CTE + """
 SELECT city, state, COUNT(*) AS accident_count FROM master_clean GROUP BY city, state
 ORDER BY accident_count DESC, city NULLS LAST, state NULLS LAST LIMIT 10"""
 
-COUNT_BY_WEEKDAY_SQL = MASTER_CLEAN_CTE + """
-SELECT CASE day_of_week WHEN 1 THEN 'Sunday' WHEN 2 THEN 'Monday' WHEN 3 THEN 'Tuesday'
-  WHEN 4 THEN 'Wednesday' WHEN 5 THEN 'Thursday' WHEN 6 THEN 'Friday' WHEN 7 THEN 'Saturday' END AS day_name,
-  COUNT(*) AS total_accidents
-FROM master_clean GROUP BY day_of_week ORDER BY total_accidents DESC, day_of_week"""
-
 MOST_SEVERE_STATES_SQL = MASTER_CLEAN_CTE + """
 SELECT state, AVG(severity) AS avg_severity, COUNT(*) AS total FROM master_clean GROUP BY state
 HAVING COUNT(*) > 100 ORDER BY avg_severity DESC NULLS LAST, state NULLS LAST LIMIT 5"""
 
-SEVERITY_BY_VISIBILITY_SQL = MASTER_CLEAN_CTE + """
-SELECT CASE WHEN visibility_mi < 1 THEN 'Very Low (<1mi)'
-            WHEN visibility_mi BETWEEN 1 AND 5 THEN 'Low (1-5mi)'
-            ELSE 'Normal (>5mi)' END AS visibility_category,
-  AVG(severity) AS avg_severity, COUNT(*) AS count
-FROM master_clean GROUP BY 1 ORDER BY avg_severity DESC NULLS LAST"""
-
 MONTHLY_TREND_SQL = MASTER_CLEAN_CTE + """
 SELECT month, COUNT(*) AS total_accidents FROM master_clean GROUP BY month ORDER BY month"""
 
@@ -242,9 +229,7 @@ REPORT_SQL = {
     "traffic_signals_analysis": TRAFFIC_SIGNALS_ANALYSIS_SQL,
     "slowest_cities_to_clear": SLOWEST_CITIES_TO_CLEAR_SQL,
     "top_cities": TOP_CITIES_SQL,
-    "count_by_weekday": COUNT_BY_WEEKDAY_SQL,
     "most_severe_states": MOST_SEVERE_STATES_SQL,
-    "severity_by_visibility": SEVERITY_BY_VISIBILITY_SQL,
     "monthly_trend": MONTHLY_TREND_SQL,
     "geo_risk_grid": GEO_RISK_GRID_SQL,
     "city_clearance_ranking": CITY_CLEARANCE_RANKING_SQL,

@@ -18,9 +18,10 @@ def approx_distinct_cities_per_state(raw: DataFrame, lg_config_k: int = 14) -> D
 
     With lg_config_k = 14 the relative standard error is about 0.8%, so the
     estimate stays within 5% with wide margin; small sets are held as exact
-    coupon lists inside the sketch, which keeps counts below 20 exact."""
+    coupon lists inside the sketch, which keeps counts below 20 exact. The
+    prefix counts an empty name, which a sketch would skip."""
     return raw.groupBy("state").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("city"), lg_config_k)).cast("long").alias("approx_cities"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "city"), lg_config_k)).cast("long").alias("approx_cities"))
 
 
 def clearance_time_percentiles(master: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99),

@@ -306,7 +306,8 @@ def incident_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # Severity model.
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
-    return workspace.work_dir(spark, "models", workspace.input_tag(data_dir))
+    version = workspace.files_fingerprint(spark, f"{data_dir}/accident_reports.parquet")
+    return workspace.work_dir(spark, "models", workspace.input_tag(data_dir), version)
 
 
 def _trained(spark: SparkSession, data_dir: str) -> str:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.ml import dataset, evaluation, search
 from roadpulse.operators import features
+from roadpulse.workspace import path_exists
 
 
 def train(spark: SparkSession, raw: DataFrame, model_dir: str, **limits) -> DataFrame:
@@ -37,18 +38,11 @@ def train(spark: SparkSession, raw: DataFrame, model_dir: str, **limits) -> Data
 
 def ensure_trained(spark: SparkSession, raw: DataFrame, model_dir: str) -> None:
     """Trains only if no complete model job output exists in `model_dir`."""
-    if not (search.has_model(spark, model_dir) and _readable(spark, os.path.join(model_dir, "test_predictions"))):
+    if not (search.has_model(spark, model_dir)
+            and path_exists(spark, os.path.join(model_dir, "test_predictions", "_SUCCESS"))):
         train(spark, raw, model_dir)
 
 
-def _readable(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except Exception:
-        return False
-
-
 def split_rows(spark: SparkSession, model_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(model_dir, "split"))
 

@@ -125,7 +125,3 @@ def standard_name(sender_name: str) -> str:
     name = name.replace("(%)", "_perc").replace("%", "perc")
     name = name.replace("(", "_").replace(")", "")
     return name
-
-
-def raw_type(name: str) -> T.DataType:
-    return dict(RAW_FIELDS)[name]

@@ -57,7 +57,3 @@ def start_dispatch(spark: SparkSession, stream: DataFrame, handler: Callable[[Da
 def dispatched(spark: SparkSession, log_root: str) -> DataFrame:
     """Every notification that started a run, with the batch that started it."""
     return spark.read.parquet(log_root)
-
-
-def log_path(root: str) -> str:
-    return os.path.join(root, "dispatch_log")

@@ -16,6 +16,7 @@ import uuid
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ def shared_root(spark: SparkSession) -> str:
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="roadpulse-")
         spark.conf.set(CHECKPOINT_SETTING, base)
     if not spark.sparkContext.getCheckpointDir():
@@ -37,7 +40,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def input_tag(path: str) -> str:
     """A short, stable name for an input location."""
-    return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:16]
+    return hashlib.sha1((path if ":" in path else os.path.abspath(path)).encode("utf-8")).hexdigest()[:16]
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -48,30 +51,28 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """A short hash of the files under `path`: their paths, sizes and
     modification times, listed through Spark's binary-file source without
-    reading their content (one row per file, not per record). Any new,
-    removed or rewritten file changes it."""
+    reading their content. Any new, removed or rewritten file changes it. Only
+    sums over the files reach the driver, whatever their number."""
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", "*.parquet").load(path)
-               .select(F.concat_ws("|", "path", F.col("length").cast("string"),
-                                   F.col("modificationTime").cast("string")).alias("f"))
-               .agg(F.sort_array(F.collect_list("f")).alias("files"))
-               .first()["files"]) or []
-    return hashlib.sha1("\n".join(listing).encode("utf-8")).hexdigest()[:16]
+               .agg(F.count("*"), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+               .first())
+    return hashlib.sha1(repr(tuple(listing)).encode("utf-8")).hexdigest()[:16]
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds anything to read at `path`; other faults are raised."""
     try:
-        spark.read.text(os.path.join(path, "_SUCCESS")).limit(1).collect()
+        spark.read.format("binaryFile").load(path)
         return True
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
 def _pointer(spark: SparkSession, path: str) -> str | None:
-    try:
-        row = spark.read.text(path).first()
-    except Exception:
-        return None
+    row = spark.read.text(path).first() if path_exists(spark, path) else None
     return row["value"].strip() if row is not None and row["value"] else None
 
 
@@ -87,7 +88,7 @@ def materialized(spark: SparkSession, name: str, tag: str, build: Callable[[], D
     version."""
     root = work_dir(spark, "tables", name, tag)
     current = _pointer(spark, os.path.join(root, "_current"))
-    if current and _committed(spark, os.path.join(root, current)):
+    if current and path_exists(spark, os.path.join(root, current, "_SUCCESS")):
         return spark.read.parquet(os.path.join(root, current))
     version = uuid.uuid4().hex
     build().write.mode("errorifexists").parquet(os.path.join(root, version))

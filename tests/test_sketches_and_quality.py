@@ -1,14 +1,18 @@
 """Approximate summaries against exact answers, and quality jobs against
 brute force in Python."""
 
+import datetime as dt
 import math
 import unicodedata
 
 from pyspark.sql import functions as F
 
+from roadpulse.ml import dataset
+from roadpulse.operators import sketches
 from roadpulse.plans import jobs
 from roadpulse.sources import tables
 from tests.conftest import sample_dir
+from tests.rows import raw_rows
 
 
 def test_approx_distinct_cities_within_bounds(spark):
@@ -112,6 +116,17 @@ def test_connected_components_on_a_long_chain(spark):
     # A made-up path graph, plus one separate pair.
     nodes = spark.createDataFrame([(i,) for i in ids + ["x1", "x2"]], "id string")
     edges = spark.createDataFrame([(ids[i], ids[i + 1]) for i in range(n - 1)] + [("x2", "x1")], "a string, b string")
-    comp = {r["id"]: r["component"] for r in clusters.connected_components(nodes, edges, max_rounds=20).collect()}
+    comp = {r["id"]: r["component"] for r in clusters.connected_components(nodes, edges).collect()}
     assert all(comp[i] == "n0000" for i in ids)
     assert comp["x1"] == comp["x2"] == "x1"
+
+
+def test_an_empty_city_name_counts(spark):
+    rows = raw_rows(spark, [{"city": c} for c in ("", "Ada", "Bex", None)])
+    assert [r["approx_cities"] for r in sketches.approx_distinct_cities_per_state(rows).collect()] == [3]
+
+
+def test_content_keys_tell_microseconds_apart(spark):
+    times = [dt.datetime(2024, 1, 5, 8, 0, 0, us) for us in (0, 1)]
+    rows = raw_rows(spark, [{"start_time": t} for t in times])
+    assert rows.select(dataset.content_key(rows, ["start_time"])).distinct().count() == 2

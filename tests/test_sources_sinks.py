@@ -1,6 +1,7 @@
 """CSV in and out: reading headered report files by path, the one-file CSV
 report sink, and the SQL text of the SQL reports."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from roadpulse import schema
 from roadpulse.operators import features, reports
 from roadpulse.sources import sinks, tables
 from tests.conftest import sample_dir
+from tests.rows import raw_rows
 
 
 def test_report_csv_round_trip(spark, scratch):
@@ -38,9 +40,18 @@ def test_csv_report_sink_reads_back(spark, scratch):
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
 
 
-def test_sql_reports_equal_dataframe_reports(spark):
-    master = features.master_clean(tables.reports(spark, sample_dir()))
-    for name in reports.SQL_REPORTS:
-        by_sql = [tuple(r) for r in reports.sql_report(master, name).collect()]
-        by_api = [tuple(r) for r in getattr(reports, name)(master).collect()]
-        assert by_sql == by_api, name
+def test_sql_over_a_feature_table(spark):
+    master = features.master_clean(raw_rows(spark, [
+        {"city": "Ada", "distance_mi": 1.0}, {"city": "Ada", "distance_mi": 3.0}, {"city": "Bex", "distance_mi": 0.5}]))
+    longest = reports.sql_view(master, "SELECT city, max(distance_mi) AS longest FROM {incidents} GROUP BY city ORDER BY city")
+    assert [tuple(r) for r in longest.collect()] == [("Ada", 3.0), ("Bex", 0.5)]
+
+
+def test_weekday_and_visibility_reports(spark):
+    monday, sunday = dt.datetime(2024, 1, 8, 12), dt.datetime(2024, 1, 7, 12)
+    rows = [{"start_time": t, "end_time": t, "visibility_mi": v, "severity": s}
+            for t, v, s in ((monday, 0.5, 4), (monday, 1.0, 3), (monday, 5.0, 2), (sunday, 5.5, 1), (sunday, None, 4))]
+    master = features.master_clean(raw_rows(spark, rows))
+    assert [tuple(r) for r in reports.count_by_weekday(master).collect()] == [("Monday", 3), ("Sunday", 2)]
+    # A missing visibility is read as 0.
+    assert [tuple(r)[1:] for r in reports.severity_by_visibility(master).collect()] == [(4.0, 2), (2.5, 2), (1.0, 1)]
