@@ -145,7 +145,8 @@ def _voronoi_cells(rows: DataFrame, level: int, region_sets: int) -> DataFrame:
     drawn = (rows.groupBy("region", F.pmod(F.xxhash64("id", F.lit(level)), F.lit(PIVOTS)).alias("cell"))
              .agg(F.min("id").alias("id")))
     pivots = (rows.join(drawn, ["region", "id"])
-              .select("region", "cell", "shingles", F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk")))
+              .select(*[F.col(c).alias(c) for c in ("region", "cell", "shingles")],
+                      F.explode(F.sequence(F.lit(0), chunks - 1)).alias("chunk")))
 
     def assign(own: pd.DataFrame, around: pd.DataFrame) -> pd.DataFrame:
         sets = Sets([*around["shingles"], *own["shingles"]])

@@ -61,7 +61,7 @@ RULES = [
 def normalised_sentences(text: Column) -> Column:
     """The sentences of a text as lower-case words and digits. A line break
     ends a sentence unless the next line goes on in lower case."""
-    joined = F.regexp_replace(text, r"(?<![.!?:;])[ \t\r]*\n[ \t]*(?=[a-z])", " ")
+    joined = F.regexp_replace(text, r"(?<![.!?:;])[ \t\r]*\n[ \t]*(?=[a-z(])", " ")
     parts = F.split(F.lower(joined), r"[.!?:;]+\s+|\n+")
     return F.transform(parts, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
 

@@ -9,8 +9,8 @@ to that setting. A logistic regression, learned on the same rows, turns the
 sums into a score, so negated or reported abuse counts for what it proved to
 be worth.
 
-A word counts as often as it follows a different word, so copies of one text
-teach no more than one. Training draws a bounded sample of labelled rows.
+A word counts as often as it stands between different neighbours, so copies of
+one text teach no more than one. Training draws a bounded sample of labelled rows.
 
 Defined cases: a null or empty text gets the score of a text without any
 match; ties at the decision bound count as toxic; labels that are null are not
@@ -122,8 +122,8 @@ def learn_lexicon(train: DataFrame) -> dict[bytes, float]:
             seen = set()
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 for clause in clauses((text or "").encode()):
-                    for before, word in zip([b"", *clause], clause):
-                        place = xxhash.xxh3_64_intdigest(before) >> 1
+                    for before, word, after in zip([b"", *clause], clause, [*clause[1:], b""]):
+                        place = xxhash.xxh3_64_intdigest(before + b" " + after) >> 1
                         seen.update((stem, place, toxic) for stem in stems(word))
             names, places, labels = zip(*seen) if seen else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(places, pa.int64()),
