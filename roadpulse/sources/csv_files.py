@@ -4,10 +4,10 @@ rows, and detection of files that repeat another file exactly.
 A file arrives as rows (source_key, line_no, line). Parsing follows standard
 CSV quoting, where a quoted field may hold commas, doubled quotes and line
 breaks, so a record can span lines. A line starts a new record exactly when
-the number of quote characters before it in its file is even. That prefix
-count is computed as a two-level scan, per block of `block_lines` lines and
-then within each block, so no file is ever gathered into a single task
-however large it is.
+it starts outside a quoted field. For each line it is worked out how it ends
+when it starts outside and when it starts inside one; these two-state steps
+are combined per block of `block_lines` lines and then within each block, so
+no file is gathered into a single task however large it is.
 
 Everything runs on Spark's built-in expressions: field splitting is one
 regular expression, binding by header name is an array lookup, and values

@@ -62,27 +62,19 @@ def state_counts(spark: SparkSession, changelog: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reports")))
 
 
-def hourly_windows(stream: DataFrame, late_days: int = 30, state_ttl: str = "7 days") -> DataFrame:
+def hourly_windows(stream: DataFrame, late_days: int = 30) -> DataFrame:
     """Running rows and late rows per (hour of arrival, file). Files per hour
     are counted from these keys afterwards, since a distinct count cannot be
-    kept as streaming state. Arrival times are wall-clock, so the hour is
-    cut arithmetically; a watermark on arrival time (read as UTC) lets Spark
-    drop an hour from the state once arrivals are `state_ttl` past it, as
-    files land in arrival order."""
+    kept as streaming state. There is no watermark: the state is two counters
+    per file and hour, and files may land in any order without losing rows."""
     late = F.col("start_time") < F.col("received_at") - F.make_dt_interval(F.lit(late_days))
-    arrival = F.timestamp_seconds(F.unix_timestamp("received_at")).alias("arrival_instant")
-    timed = stream.select("received_at", "start_time", "source_key", arrival).withWatermark(
-        "arrival_instant", state_ttl)
-    return (timed.groupBy(F.window("arrival_instant", "1 hour").alias("w"),
-                          hour_floor(F.col("received_at")).alias("window_start"), "source_key")
-            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, F.lit(1))).alias("late_rows"))
-            .drop("w"))
+    return (stream.groupBy(hour_floor(F.col("received_at")).alias("window_start"), "source_key")
+            .agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(late, F.lit(1))).alias("late_rows")))
 
 
 def start_hourly_windows(stream: DataFrame, changelog: str, checkpoint: str,
-                         available_now: bool = True, late_days: int = 30,
-                         state_ttl: str = "7 days") -> StreamingQuery:
-    return _start(hourly_windows(stream, late_days, state_ttl), changelog, checkpoint, available_now)
+                         available_now: bool = True, late_days: int = 30) -> StreamingQuery:
+    return _start(hourly_windows(stream, late_days), changelog, checkpoint, available_now)
 
 
 def read_hourly_windows(spark: SparkSession, changelog: str) -> DataFrame:
@@ -99,27 +91,22 @@ def read_hourly_windows(spark: SparkSession, changelog: str) -> DataFrame:
                            "rows", "files", "late_rows")
 
 
-def daily_severity(stream: DataFrame, lag_bound: str = "30 days") -> DataFrame:
-    """Rows per (day of start_time, severity). Reports whose start time is
-    more than `lag_bound` older than the latest start time seen are dropped
-    through the watermark, which also lets Spark drop finished days from
-    the state. Watermarks need an instant, so the wall-clock start time is
-    read as UTC; days then align with wall-clock days."""
-    event_time = F.timestamp_seconds(F.unix_timestamp("start_time")).alias("event_time")
-    timed = stream.filter(F.col("start_time").isNotNull()).select(event_time, "severity")
-    return (timed.withWatermark("event_time", lag_bound)
-            .groupBy(F.window("event_time", "1 day").alias("d"), "severity")
+def daily_severity(stream: DataFrame, lag_days: int = 30) -> DataFrame:
+    """Rows per (day of start_time, severity), without reports that arrived
+    more than `lag_days` after their start time. The bound looks at each report
+    alone, so neither batching nor another report's wrong clock changes a
+    count. The state is one counter per day and severity."""
+    in_time = F.col("start_time") >= F.col("received_at") - F.make_dt_interval(F.lit(lag_days))
+    return (stream.filter(in_time).groupBy(F.to_date("start_time").alias("day"), "severity")
             .agg(F.count(F.lit(1)).alias("accidents")))
 
 
 def start_daily_severity(stream: DataFrame, changelog: str, checkpoint: str,
-                         available_now: bool = True, lag_bound: str = "30 days") -> StreamingQuery:
-    return _start(daily_severity(stream, lag_bound), changelog, checkpoint, available_now)
+                         available_now: bool = True, lag_days: int = 30) -> StreamingQuery:
+    return _start(daily_severity(stream, lag_days), changelog, checkpoint, available_now)
 
 
 def read_daily_severity(spark: SparkSession, changelog: str) -> DataFrame:
     """(day, severity, accidents): the last count of each day and severity."""
     log = spark.read.parquet(changelog)
-    return (log.groupBy("d", "severity").agg(F.max("accidents").alias("accidents"))
-            .select(F.date_from_unix_date((F.unix_timestamp("d.start") / F.lit(86400)).cast("int")).alias("day"),
-                    "severity", "accidents"))
+    return log.groupBy("day", "severity").agg(F.max("accidents").alias("accidents"))

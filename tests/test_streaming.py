@@ -93,13 +93,28 @@ def test_daily_severity_counts_on_time_reports(spark, scratch, sample):
     land(sample, landing, 1, FILES)
     arrivals.run_to_end(stateful.start_daily_severity(arrivals.arrivals(spark, landing, 1), log, ckpt))
     got = stateful.read_daily_severity(spark, log)
-    everything = (sample.filter(F.col("start_time").isNotNull())
-                  .groupBy(F.to_date("start_time").alias("day"), "severity").count())
-    everything = everything.withColumnsRenamed({"day": "d", "severity": "s"})
-    joined = got.join(everything, (got["day"] == everything["d"]) & got["severity"].eqNullSafe(everything["s"]),
-                      "left")
-    assert joined.filter(F.col("count").isNull() | (F.col("accidents") > F.col("count"))).count() == 0
-    assert got.agg(F.sum("accidents")).first()[0] > 0.9 * sample.filter(F.col("start_time").isNotNull()).count()
+    on_time = sample.filter(F.col("start_time") >= F.col("received_at") - F.expr("INTERVAL 30 DAYS"))
+    expected = on_time.groupBy(F.to_date("start_time").alias("day"), "severity").count()
+    assert rows_of(got) == rows_of(expected)
+
+
+def test_windows_ignore_landing_order_and_wrong_clocks(spark, scratch, sample):
+    landing, days, hours = (os.path.join(scratch, p) for p in ("landing", "days", "hours"))
+    # Made-up times: files months apart that land newest first, one report with a clock years ahead.
+    times = [("2024-06-01 10:00:00", "2034-01-01 00:00:00"), ("2024-06-01 10:30:00", "2024-06-01 09:00:00"),
+             ("2024-01-05 08:00:00", "2024-01-05 07:00:00"), ("2024-01-05 08:10:00", "2023-01-01 00:00:00")]
+    one = sample.limit(1)
+    for n, (received, started) in enumerate(times, 1):
+        row = (one.withColumn("received_at", F.lit(received).cast("timestamp_ntz"))
+               .withColumn("start_time", F.lit(started).cast("timestamp_ntz")).withColumn("n", F.lit(n)))
+        land(row, landing, n, n)
+    arrivals.run_to_end(stateful.start_daily_severity(arrivals.arrivals(spark, landing, 1), days, days + "-ckpt"))
+    counts = {str(r["day"]): r["accidents"] for r in stateful.read_daily_severity(spark, days).collect()}
+    assert counts == {"2034-01-01": 1, "2024-06-01": 1, "2024-01-05": 1}
+    arrivals.run_to_end(stateful.start_hourly_windows(arrivals.arrivals(spark, landing, 1), hours, hours + "-ckpt"))
+    windows = {str(r["window_start"]): (r["rows"], r["late_rows"])
+               for r in stateful.read_hourly_windows(spark, hours).collect()}
+    assert windows == {"2024-06-01 10:00:00": (2, 0), "2024-01-05 08:00:00": (2, 1)}
 
 
 def test_dispatch_starts_each_notification_once(spark, scratch):
