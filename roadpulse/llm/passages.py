@@ -10,7 +10,8 @@ Only hashes and positions are joined, with partial counts before the shuffle,
 so a passage that most documents share costs one row per document.
 
 Defined cases: sentences end at ., ! or ? before white space, or at a line
-break; a null or empty text has none; a text with fewer words than a run is
+break; longer stretches without such an end, as in transcripts, are cut where
+the hash of two neighbouring words says so, alike wherever they stand; a null or empty text has none; a text with fewer words than a run is
 left alone; rows that share an id are read as one document when copies are
 compared; rows without an id are left alone; an empty table gives an empty
 result; all columns are returned unchanged but for the text.
@@ -19,6 +20,7 @@ result; all columns are returned unchanged but for the text.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,12 +33,31 @@ from roadpulse.llm.texts import map_texts, written
 
 RUN_WORDS = 25
 RUN_SENTENCES = 2
+LONG_SENTENCE = 40
+CUT_EVERY = 6
 _SENTENCES = re.compile(rb"[^\n]*?[.!?]+(?:[ \t\r\f\v]+|\n+|$)|[^\n]+\n*|\n+")
+_WORDS = re.compile(rb"\s*\S+\s*")
+
+
+def _parts(sentence: bytes) -> Iterator[bytes]:
+    """A long sentence in parts of about CUT_EVERY words, cut by content."""
+    words, start = _WORDS.findall(sentence), 0
+    for place in range(1, len(words)):
+        if zlib.crc32(words[place - 1].strip() + b" " + words[place].strip()) % CUT_EVERY == 0:
+            yield b"".join(words[start:place])
+            start = place
+    yield b"".join(words[start:])
 
 
 def sentences(text: bytes) -> list[bytes]:
     """The text cut into sentences with the white space that follows them."""
-    return _SENTENCES.findall(text)
+    out: list[bytes] = []
+    for sentence in _SENTENCES.findall(text):
+        if len(sentence) > 2 * LONG_SENTENCE and len(sentence.split()) > LONG_SENTENCE:
+            out += _parts(sentence)
+        else:
+            out.append(sentence)
+    return out
 
 
 def runs(text: bytes, words: int = RUN_WORDS, least: int = RUN_SENTENCES) -> Iterator[tuple[int, int, int]]:

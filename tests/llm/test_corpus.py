@@ -174,6 +174,19 @@ def test_later_copies_of_a_passage_go(spark):
     assert all(got[i] == (0, texts[i]) for i in (0, 2, 3, 4, 5))
 
 
+def test_passages_without_sentence_ends_are_found(spark):
+    passage = _words(60, 70)
+    texts = [" ".join(_words(61 + i, 45) + passage + _words(71 + i, 45)) for i in range(3)]
+    cut = passages.remove_repeated_passages(_docs(spark, texts))
+    left = {r["doc_id"]: r["remaining_text"].split() for r in cut.select("doc.doc_id", "remaining_text").collect()}
+    assert left[0] == texts[0].split()
+    for i in (1, 2):
+        own = texts[i].split()
+        assert left[i][:45] == own[:45] and left[i][-45:] == own[-45:] and len(left[i]) <= 90 + 25
+    for text in texts + [" " * 500, "a " * 500 + "\n\n" + "\t b" * 50]:
+        assert b"".join(passages.sentences(text.encode())) == text.encode()
+
+
 def test_pipeline_stages_pass_on_the_columns(spark, tmp_path):
     docs = _docs(spark, [t for t in ODD if t is None or len(t) < 1000]).withColumn("lang", F.lit("en")).withColumn("source", F.lit(None).cast("string"))
     spark.createDataFrame([("b", "one")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
