@@ -18,14 +18,27 @@ from pyspark.sql import functions as F
 
 from roadpulse.ml import dataset, evaluation, search
 from roadpulse.operators import features
+from roadpulse.plans import batch
+from roadpulse.sources import sinks
 from roadpulse.workspace import path_exists
 
 
 def train(spark: SparkSession, raw: DataFrame, model_dir: str, **limits) -> DataFrame:
-    """Builds the split from `raw`, searches the candidates, stores the best,
+    """`train_on` for raw reports."""
+    return train_on(spark, features.ml_ready(features.master_clean(raw)), model_dir, **limits)
+
+
+def refresh_and_train(spark: SparkSession, raw: DataFrame, output_root: str, model_dir: str, **limits) -> DataFrame:
+    """The whole job: publishes the datasets of `raw` under `output_root`, then
+    trains on the ml_ready table as published. Returns the leaderboard."""
+    batch.refresh(spark, raw, output_root)
+    return train_on(spark, sinks.read_published(spark, output_root, "ml_ready"), model_dir, **limits)
+
+
+def train_on(spark: SparkSession, ml: DataFrame, model_dir: str, **limits) -> DataFrame:
+    """Splits the ml_ready rows, searches the candidates, stores the best,
     reloads it and scores the test rows. Returns the leaderboard."""
     split_path = os.path.join(model_dir, "split")
-    ml = features.ml_ready(features.master_clean(raw))
     dataset.training_split(ml).write.mode("overwrite").parquet(split_path)
     split_rows = spark.read.parquet(split_path)
     board = search.search(spark, split_rows, model_dir, **limits)

@@ -5,6 +5,9 @@ event_id in the state store, so a redelivered notification never passes
 twice. Each micro-batch is claimed (written to the dispatch log under its
 batch id) before its handler runs; a replayed batch finds its claim and
 does nothing, so every accepted notification starts at most one run.
+
+`land_csv_files` is the handler for uploaded CSV files: their rows land where
+`refresh_on_arrival` reads, so an upload ends in refreshed datasets.
 """
 
 from __future__ import annotations
@@ -12,12 +15,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.sources import tables, uploads
+from roadpulse import schema
+from roadpulse.sources import csv_files, tables, uploads
 from roadpulse.streaming.arrivals import batch_folder
+from roadpulse.workspace import path_exists
 
 
 def notifications(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -27,12 +32,19 @@ def notifications(spark: SparkSession, folder: str, files_per_trigger: int = 1)
             .parquet(folder))
 
 
-def _claimed(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
+def land_csv_files(lines_path: str, landing: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+    """A handler that parses the CSV files named by a batch of notifications.
+    Their typed rows land as report files in `landing`, records that fail
+    parsing in `quarantine` with the reason. `lines_path` holds the text lines
+    of landed files; only those of the named files are parsed."""
+    def handle(accepted: DataFrame, batch_id: int) -> None:
+        files = accepted.select(F.col("object_key").alias("source_key")).distinct()
+        lines = tables.read_csv_lines(accepted.sparkSession, lines_path).join(files, "source_key", "left_semi")
+        valid, failed = csv_files.ingest_csv_lines(lines)
+        failed.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
+        (valid.withColumn("received_at", F.localtimestamp()).select(*schema.RAW_COLUMNS)
+         .write.mode("overwrite").parquet(batch_folder(landing, batch_id)))
+    return handle
 
 
 def start_dispatch(spark: SparkSession, stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -43,9 +55,10 @@ def start_dispatch(spark: SparkSession, stream: DataFrame, handler: Callable[[Da
 
     def run(batch: DataFrame, batch_id: int) -> None:
         claim = batch_folder(log_root, batch_id)
-        if _claimed(spark, claim):
+        if path_exists(spark, os.path.join(claim, "_SUCCESS")):
             return
-        batch.write.mode("errorifexists").parquet(claim)
+        # A claim without its success mark was cut off before its handler began.
+        batch.write.mode("overwrite").parquet(claim)
         handler(spark.read.parquet(claim), batch_id)
 
     writer = accepted.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)

@@ -11,8 +11,8 @@ drop it, and cleaning sees all landed rows together. Each batch then:
    ml_ready/batch_id=N (rows are never deduplicated again, so appending is
    exact);
 3. adds the batch's partial measures per report key (rows, severity sum
-   and count, clearance seconds) to running tables, one small version per
-   batch, and finishes the five reports from them, so the work per arrival
+   and count, clearance seconds) to a running table, kept in two versions
+   that take turns, and finishes the five reports from them, so the work per arrival
    grows with the batch and the number of groups, not with all rows landed;
 4. commits the reports with a manifest listing the batch reached.
 
@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,15 +61,6 @@ def published_table(spark: SparkSession, output_root: str, name: str) -> DataFra
     return _through(spark.read.parquet(os.path.join(output_root, name)), through)
 
 
-def _previous_batch(spark: SparkSession, root: str, batch_id: int) -> int | None:
-    """The latest batch before `batch_id` that wrote a version under `root`."""
-    try:
-        return (spark.read.parquet(root).select("batch_id").filter(F.col("batch_id") < batch_id)
-                .agg(F.max("batch_id")).first()[0])
-    except AnalysisException:
-        return None
-
-
 # Group keys of all published reports, side by side in one running table;
 # a report's rows leave the keys it does not use empty.
 RUNNING_KEYS = [("state", "string"), ("city", "string"), ("weather_condition", "string"),
@@ -94,17 +84,14 @@ def batch_partials(master: DataFrame) -> DataFrame:
 
 
 def _fold(spark: SparkSession, root: str, batch_id: int, fresh: DataFrame) -> DataFrame:
-    """Running partial measures as of `batch_id`: the previous version plus
-    this batch's partials, written as version `batch_id`. A replayed batch
-    reads the same previous version and rewrites the same result."""
-    prev = _previous_batch(spark, root, batch_id)
-    parts = fresh
-    if prev is not None:
-        old = spark.read.parquet(root).filter(F.col("batch_id") == prev).drop("batch_id")
-        parts = old.unionByName(fresh)
+    """Running partial measures as of `batch_id`: those of the batch before it
+    plus this batch's. Two versions take turns, so a replayed batch still finds
+    the one it started from and rewrites the same result."""
+    before, own = (os.path.join(root, f"version_{n % 2}") for n in (batch_id - 1, batch_id))
+    parts = spark.read.parquet(before).unionByName(fresh) if batch_id else fresh
     keys = ["report", *[k for k, _ in RUNNING_KEYS]]
-    reports.merge_partials(parts, keys).write.mode("overwrite").parquet(batch_folder(root, batch_id))
-    return spark.read.parquet(batch_folder(root, batch_id))
+    reports.merge_partials(parts, keys).write.mode("overwrite").parquet(own)
+    return spark.read.parquet(own)
 
 
 def _process(spark: SparkSession, output_root: str):

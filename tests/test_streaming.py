@@ -142,6 +142,24 @@ def test_dispatch_starts_each_notification_once(spark, scratch):
     assert sorted(r["event_id"] for r in dispatch.dispatched(spark, log).collect()) == expected
 
 
+def test_uploaded_csv_files_end_in_refreshed_datasets(spark, scratch):
+    from roadpulse.plans import batch
+    from roadpulse.sources import uploads
+    from roadpulse.streaming import dispatch
+    events, lines = tables.upload_events(spark, sample_dir()), tables.csv_lines(spark, sample_dir())
+    inbox, log, ckpt, landing, bad, out = (os.path.join(scratch, p) for p in ("events", "log", "ckpt", "landing", "bad", "out"))
+    events.coalesce(1).write.parquet(inbox)
+    # A claim cut off before it was complete, made up for the test.
+    os.makedirs(os.path.join(log, "batch_id=0", "_temporary"))
+    handler = dispatch.land_csv_files(tables.table_path(sample_dir(), "csv_lines"), landing, bad)
+    arrivals.run_to_end(dispatch.start_dispatch(spark, dispatch.notifications(spark, inbox), handler, log, ckpt))
+    arrivals.run_to_end(refresh.refresh_on_arrival(spark, arrivals.arrivals(spark, landing, 2), out, ckpt + "-refresh"))
+    named = uploads.accepted_notifications(events).select(F.col("object_key").alias("source_key")).distinct()
+    whole = batch.refresh_from_csv(spark, lines.join(named, "source_key"), os.path.join(scratch, "batch"))
+    assert rows_of(refresh.manifest(spark, out)) == rows_of(whole)
+    assert refresh.published_table(spark, out, "master_clean").count() > 0
+
+
 def test_replayed_refresh_batch_changes_nothing(spark, scratch, sample):
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "out", "ckpt"))
     land(sample, landing, 1, 3)
@@ -161,7 +179,7 @@ def test_scoring_stream_restart_equals_batch(spark, scratch, sample):
     from roadpulse.streaming import scoring
     pool = [c for c in search.candidates() if c.name == "logistic_reg0.001"]
     whole = sample.drop("n")
-    model.train(spark, whole, os.path.join(scratch, "model"), pool=pool)
+    model.refresh_and_train(spark, whole, os.path.join(scratch, "published"), os.path.join(scratch, "model"), pool=pool)
     stored = search.load_model(os.path.join(scratch, "model"))
     landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "scores", "ckpt"))
     land(sample, landing, 1, 4)
