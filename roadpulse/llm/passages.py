@@ -1,10 +1,11 @@
 """Removal of passages that repeat across a corpus.
 
-From every sentence of a text starts one run: the fewest consecutive
-sentences, two at least, that together hold 25 words or more. Runs are hashed
-and joined globally; the first run of each text, by document id and position,
-stays, and every sentence covered by a later one is removed. Overlapping runs
-cover a longer repeated passage from end to end.
+From every sentence of a text starts one run, and at every sentence ends one:
+the fewest consecutive sentences, two at least, that together hold 25 words or
+more. Runs are hashed and joined globally; the first run of each text, by
+document id and position, stays, and every sentence covered by a later one is
+removed. The runs that start in a longer repeated passage cover it from its
+first sentence on, those that end in it up to its last.
 
 Only hashes and positions are joined, with partial counts before the shuffle,
 so a passage that most documents share costs one row per document.
@@ -60,20 +61,27 @@ def sentences(text: bytes) -> list[bytes]:
     return out
 
 
-def runs(text: bytes, words: int = RUN_WORDS, least: int = RUN_SENTENCES) -> Iterator[tuple[int, int, int]]:
+def runs(text: bytes, words: int = RUN_WORDS, least: int = RUN_SENTENCES) -> list[tuple[int, int, int]]:
     """(first sentence, last sentence, hash) of each run of the text."""
-    parts = [s.split() for s in sentences(text)]
-    plain = [b" ".join(p) for p in parts]
-    last, held = -1, 0
-    for first, part in enumerate(parts):
-        while last + 1 < len(parts) and (held < words or last - first + 1 < least):
-            last += 1
-            held += len(parts[last])
-        if held < words or last - first + 1 < least:
-            return
-        if part:
-            yield first, last, xxhash.xxh3_64_intdigest(b" ".join(plain[first:last + 1])) - 2**63
-        held -= len(part)
+    parts = [(place, part) for place, part in enumerate(s.split() for s in sentences(text)) if part]
+    sizes = [len(part) for _, part in parts]
+
+    def shortest(sizes: list[int]) -> Iterator[tuple[int, int]]:
+        last, held = -1, 0
+        for first, size in enumerate(sizes):
+            while last + 1 < len(sizes) and (held < words or last - first + 1 < least):
+                last += 1
+                held += sizes[last]
+            if held < words or last - first + 1 < least:
+                return
+            yield first, last
+            held -= size
+
+    end = len(parts) - 1
+    found = {*shortest(sizes), *((end - last, end - first) for first, last in shortest(sizes[::-1]))}
+    plain = [b" ".join(part) for _, part in parts]
+    return [(parts[first][0], parts[last][0], xxhash.xxh3_64_intdigest(b" ".join(plain[first:last + 1])) - 2**63)
+            for first, last in sorted(found)]
 
 
 def repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -81,7 +89,7 @@ def repeated_sentences(docs: DataFrame, id_column: str = "doc_id", text_column:
     """(id, removed): the sorted numbers of the sentences that lie in a run
     seen before, for each document that has any."""
     def compute(texts: list[bytes]) -> list:
-        found = [list(runs(t, words)) for t in texts]
+        found = [runs(t, words) for t in texts]
         kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("run", pa.int64())]))
         return [pa.array([[{"first": a, "last": b, "run": h} for a, b, h in own] for own in found], kind)]
 

@@ -174,6 +174,15 @@ def test_later_copies_of_a_passage_go(spark):
     assert all(got[i] == (0, texts[i]) for i in (0, 2, 3, 4, 5))
 
 
+@pytest.mark.parametrize("lengths", [(19, 12, 11), (11, 12, 19), (3, 30, 2, 2), (24, 1, 1, 24, 5)])
+def test_passages_of_uneven_sentences_go_whole(spark, lengths):
+    passage = " ".join(" ".join(_words(80 + i, n)) + "." for i, n in enumerate(lengths))
+    own = [" ".join(_words(90 + i, 15)) + "." for i in range(4)]
+    cut = passages.remove_repeated_passages(_docs(spark, [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}"]))
+    left = {r["doc_id"]: r["remaining_text"] for r in cut.select("doc.doc_id", "remaining_text").collect()}
+    assert left == {0: f"{own[0]} {passage} {own[1]}", 1: f"{own[2]} {own[3]}"}
+
+
 def test_passages_without_sentence_ends_are_found(spark):
     passage = _words(60, 70)
     texts = [" ".join(_words(61 + i, 45) + passage + _words(71 + i, 45)) for i in range(3)]
