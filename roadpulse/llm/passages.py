@@ -10,8 +10,9 @@ first sentence on, those that end in it up to its last.
 Only hashes and positions are joined, with partial counts before the shuffle,
 so a passage that most documents share costs one row per document.
 
-Defined cases: sentences end at ., ! or ? before white space, or at a line
-break; longer stretches without such an end, as in transcripts, are cut where
+Defined cases: sentences end at ., ! or ? before white space, at the full stops
+of other scripts, or at a line break; in scripts without spaces, such as
+Chinese, Japanese and Thai, every character counts as a word; longer stretches without such an end, as in transcripts, are cut where
 the hash of two neighbouring words says so, alike wherever they stand; a null or empty text has none; a text with fewer words than a run is
 left alone; rows that share an id are read as one document when copies are
 compared; rows without an id are left alone; an empty table gives an empty
@@ -36,13 +37,30 @@ RUN_WORDS = 25
 RUN_SENTENCES = 2
 LONG_SENTENCE = 40
 CUT_EVERY = 6
+# Full stops of other scripts, with the closing quotes and brackets behind them; no space need follow.
+_STOPS = b"(?:" + "|".join("。！？｡।॥۔؟።။។").encode() + b")+(?:" + "|".join("」』）】》”’").encode() + b")*"
 _SENTENCES = re.compile(rb"[^\n]*?[.!?]+(?:[ \t\r\f\v]+|\n+|$)|[^\n]+\n*|\n+")
-_WORDS = re.compile(rb"\s*\S+\s*")
+_ALL_SENTENCES = re.compile(rb"[^\n]*?(?:[.!?]+(?:[ \t\r\f\v]+|\n+|$)|" + _STOPS + rb"(?:[ \t\r\f\v]+|\n+)?)|[^\n]+\n*|\n+")
+# In UTF-8, the characters of scripts without spaces: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters.
+_SPACELESS = (rb"(?:\xe0[\xb8-\xbf]|\xe1[\x80-\x82\x9e\x9f]|\xe3[\x81-\xbf]|[\xe4-\xe9][\x80-\xbf]|\xef[\xa4-\xab\xbd\xbe]"
+              rb"|\xf0[\xa0-\xbf][\x80-\xbf])[\x80-\xbf]")
+_CHARACTER = re.compile(_SPACELESS)
+# Every such character and full stop starts with one of these bytes; most texts have none.
+_OTHER_SCRIPT = re.compile(rb"[\xd6-\xe1\xe3-\xf0]")
+_PLAIN_WORDS = re.compile(rb"\s*\S+\s*")
+_WORDS = re.compile(rb"\s*(?:" + _SPACELESS + rb"|(?:(?!" + _SPACELESS + rb")\S)+)\s*")
+
+
+def split_words(sentence: bytes) -> list[bytes]:
+    """The words of a sentence; in scripts without spaces, its characters."""
+    if not sentence.isascii() and _OTHER_SCRIPT.search(sentence):
+        sentence = _CHARACTER.sub(rb" \g<0> ", sentence)
+    return sentence.split()
 
 
 def _parts(sentence: bytes) -> Iterator[bytes]:
     """A long sentence in parts of about CUT_EVERY words, cut by content."""
-    words, start = _WORDS.findall(sentence), 0
+    words, start = (_WORDS if _OTHER_SCRIPT.search(sentence) else _PLAIN_WORDS).findall(sentence), 0
     for place in range(1, len(words)):
         if zlib.crc32(words[place - 1].strip() + b" " + words[place].strip()) % CUT_EVERY == 0:
             yield b"".join(words[start:place])
@@ -53,8 +71,9 @@ def _parts(sentence: bytes) -> Iterator[bytes]:
 def sentences(text: bytes) -> list[bytes]:
     """The text cut into sentences with the white space that follows them."""
     out: list[bytes] = []
-    for sentence in _SENTENCES.findall(text):
-        if len(sentence) > 2 * LONG_SENTENCE and len(sentence.split()) > LONG_SENTENCE:
+    pattern = _ALL_SENTENCES if not text.isascii() and _OTHER_SCRIPT.search(text) else _SENTENCES
+    for sentence in pattern.findall(text):
+        if len(sentence) > 2 * LONG_SENTENCE and len(split_words(sentence)) > LONG_SENTENCE:
             out += _parts(sentence)
         else:
             out.append(sentence)
@@ -63,7 +82,7 @@ def sentences(text: bytes) -> list[bytes]:
 
 def runs(text: bytes, words: int = RUN_WORDS, least: int = RUN_SENTENCES) -> list[tuple[int, int, int]]:
     """(first sentence, last sentence, hash) of each run of the text."""
-    parts = [(place, part) for place, part in enumerate(s.split() for s in sentences(text)) if part]
+    parts = [(place, part) for place, part in enumerate(map(split_words, sentences(text))) if part]
     sizes = [len(part) for _, part in parts]
 
     def shortest(sizes: list[int]) -> Iterator[tuple[int, int]]:

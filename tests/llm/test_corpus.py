@@ -183,6 +183,21 @@ def test_passages_of_uneven_sentences_go_whole(spark, lengths):
     assert left == {0: f"{own[0]} {passage} {own[1]}", 1: f"{own[2]} {own[3]}"}
 
 
+@pytest.mark.parametrize("first, stop", [("一", "。"), ("ก", " ")])
+def test_passages_in_scripts_without_spaces_go(spark, first, stop):
+    pick = random.Random(9)
+    parts = ["".join(chr(ord(first) + pick.randrange(40)) for _ in range(30)) + stop for _ in range(12)]
+    passage = "".join(parts[:8])
+    texts = [parts[8] + passage + parts[9], parts[10] + passage + parts[11]]
+    cut = passages.remove_repeated_passages(_docs(spark, texts))
+    left = {r["doc_id"]: r["remaining_text"] for r in cut.select("doc.doc_id", "remaining_text").collect()}
+    assert left[0] == texts[0]
+    if stop == "。":
+        assert left[1] == parts[10] + parts[11]
+    else:  # without full stops the cuts lie near the passage's ends
+        assert left[1].startswith(parts[10][:15]) and left[1].endswith(parts[11][-15:]) and len(left[1]) < 62 + 60
+
+
 def test_passages_without_sentence_ends_are_found(spark):
     passage = _words(60, 70)
     texts = [" ".join(_words(61 + i, 45) + passage + _words(71 + i, 45)) for i in range(3)]
