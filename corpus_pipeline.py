@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.llm import bpe, decontamination, exact_dedup, jaccard_join, language
 from roadpulse.llm.texts import written
@@ -19,8 +20,12 @@ from roadpulse.llm.texts import written
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents whose language cannot be told: those without letters,
-    and those for which no language is more likely than all others together."""
-    found = language.identify(docs, language.learn_trigrams(docs), host="source")
+    and those for which no language is more likely than all others together.
+    Where no document has a `lang` to learn from, all that have letters stay."""
+    model = language.learn_trigrams(docs)
+    if not model[0]:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model, host="source")
     return found.filter("confidence > 0.5").select("doc.*")
 
 

@@ -220,3 +220,9 @@ def test_pipeline_stages_pass_on_the_columns(spark, tmp_path):
             before, kept = kept.columns, corpus_pipeline.written(stage(spark, kept, str(tmp_path)), "test")
             assert name == "tokens" or kept.columns == before
         assert kept.count() == (0 if empty else 1)
+
+
+def test_documents_without_language_labels_stay(spark):
+    docs = _docs(spark, ["some words", "漢字", "12 34", "", None]).withColumn("lang", F.lit(None).cast("string")).withColumn("source", F.lit("a"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
