@@ -63,8 +63,8 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of unigram tokens of every document."""
-    pieces = token_counts.read_pieces(_vocabulary(PIECE_VOCABULARY))
-    return token_counts.count_tokens(_table(spark, data_dir, "documents"), pieces, ["doc_id"])
+    docs = _table(spark, data_dir, "documents")
+    return token_counts.count_tokens(docs, token_counts.learn_pieces(docs, _vocabulary(PIECE_VOCABULARY)), ["doc_id"])
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,25 @@ no piece covers costs ten less than the lowest score and counts as one token
 for each of its bytes, or, where the vocabulary has no byte pieces, one for
 each run of such characters.
 
+The scores are logarithms of how often each piece occurs in the documents: a
+model file made for byte pairs holds merge ranks, which do not add up along a
+path, so its own tokens are counted over all documents first.
+
 Defined cases: a null or empty text has no tokens; a run of spaces gives one
 word per space; every row gives one row.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from collections.abc import Iterator
+
 import ahocorasick
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.llm.texts import map_texts
 
@@ -33,6 +42,47 @@ def read_pieces(model_path: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
 
 
+def split_words(text: str) -> list[str]:
+    """The words between the spaces of a text, without their space marks."""
+    marked = text.replace(" ", SPACE)
+    return marked.removeprefix(SPACE).split(SPACE) if marked else []
+
+
+def learn_pieces(docs: DataFrame, model_path: str, text_column: str = "text") -> list[tuple[str, float]]:
+    """The pieces of a SentencePiece model file, by id, with the logarithm of
+    their share of the tokens that the model cuts all documents into. What
+    reaches the driver is one number per piece."""
+    pieces = [piece for piece, _ in read_pieces(model_path)]
+    model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+    shared, space = docs.sparkSession.sparkContext.broadcast(model.serialized_model_proto()), model.piece_to_id(SPACE)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
+        words: Counter[str] = Counter()
+        uses: Counter[int] = Counter()
+
+        def cut() -> None:
+            for word, times in words.items():
+                for piece in coder.encode(word) if word else [space]:
+                    uses[piece] += times
+            words.clear()
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words.update(split_words(text))
+                if len(words) >= MEMO:
+                    cut()
+        cut()
+        yield pa.RecordBatch.from_arrays([pa.array(uses.keys(), pa.int64()), pa.array(uses.values(), pa.int64())],
+                                         names=["piece", "uses"])
+
+    counted = (docs.filter(F.col(text_column).isNotNull()).select(text_column).mapInArrow(count, "piece long, uses long")
+               .groupBy("piece").agg(F.sum("uses").alias("uses")).collect())
+    uses = {r["piece"]: r["uses"] for r in counted}
+    total = sum(uses.values()) + 0.5 * len(pieces)
+    return [(piece, math.log((uses.get(i, 0) + 0.5) / total)) for i, piece in enumerate(pieces)]
+
+
 class UnigramCounter(dict):
     """Token counts by word, remembered up to a bound."""
 
@@ -78,10 +128,7 @@ class UnigramCounter(dict):
         return counts[size]
 
     def count(self, text: str) -> int:
-        marked = text.replace(" ", SPACE)
-        if not marked:
-            return 0
-        return sum(map(self.__getitem__, [SPACE + w for w in marked.removeprefix(SPACE).split(SPACE)]))
+        return sum(map(self.__getitem__, [SPACE + w for w in split_words(text)]))
 
 
 def count_tokens(docs: DataFrame, pieces: list[tuple[str, float]], keep: list[str], text_column: str = "text") -> DataFrame:

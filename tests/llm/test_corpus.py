@@ -108,6 +108,16 @@ def test_token_counts_match_the_library(spark):
             assert r["n_tokens"] == len(library.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids)
 
 
+def test_learned_pieces_keep_common_words_whole(spark):
+    import sentencepiece
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = ["the committee agreed with the other committee", "another  committee\nmet during the afternoon", None, ""]
+    docs = _docs(spark, texts)
+    for r in token_counts.count_tokens(docs, token_counts.learn_pieces(docs, path), ["doc_id"]).collect():
+        assert r["n_tokens"] == len(library.encode(texts[r["doc_id"]] or ""))
+
+
 @pytest.mark.parametrize("region_sets", [8, 3000])
 def test_similar_groups_match_all_pairs(spark, region_sets):
     base = _words(6, 80)
