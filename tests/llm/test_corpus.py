@@ -174,6 +174,18 @@ def test_toxic_clauses(spark):
     assert none["score"] < 1e-9
 
 
+def test_threats_of_ordinary_words(spark):
+    # All threats are made up for the test; the training texts hold single abusive words only.
+    texts = [" ".join(_words(i, 30, 300)) for i in range(300)]
+    rows = spark.createDataFrame([(f"{t}. you grunk {t[:9]}" if i % 4 == 0 else t, int(i % 4 == 0)) for i, t in enumerate(texts)],
+                                 "text string, toxic int")
+    threats = ["I will find you and hurt you.", "We're going to beat you", "Ich werde dich finden und verletzen", "je vais te frapper",
+               "te voy a golpear", "Voy a golpearte"]
+    harmless = ["I will find you.", "I will not hurt you.", "They hurt you and I will help", "You will find the harm", "I hurt. You will see"]
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(_docs(spark, threats + harmless), toxicity.train(rows), ["doc_id"]).collect()}
+    assert [scores[i] >= 0.5 for i in range(len(scores))] == [True] * len(threats) + [False] * len(harmless)
+
+
 def test_later_copies_of_a_passage_go(spark):
     passage = " ".join(" ".join(_words(20 + i, 12)) + "." for i in range(5))
     own = [" ".join(_words(40 + i, 15)) + "." for i in range(6)]
