@@ -2,7 +2,8 @@
 
 Sentences are normalised to lower-case words and looked up in a table of known
 licence sentences; a licence is recognised when its sentence identifiers occur
-in the order its rule gives, among the known sentences of the text. Everything
+in the order its rule gives, among the known sentences of the text. Other
+sentences state a licence by its name ("licensed under ..."). Everything
 is a DataFrame expression, so it runs inside Spark's own operators.
 
 Defined cases: a null or empty text has no licences; a sentence may be wrapped
@@ -57,10 +58,66 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
+# The notices of the GNU licences, by family and version.
+for _family, _name in (("GPL", "general"), ("LGPL", "lesser general"), ("LGPL", "library general"), ("AGPL", "affero general")):
+    for _version in ("2", "2.1", "3"):
+        _id = f"{_name.replace(' ', '-')}-{_version}"
+        _terms = (f"you can redistribute it and or modify it under the terms of the gnu {_name} public license as published by "
+                  f"the free software foundation {{}}version {_version.replace('.', ' ')} of the license")
+        _full = _version if "." in _version else f"{_version}.0"
+        if _terms.format("either ") + " or at your option any later version" not in SENTENCES.values():
+            SENTENCES[f"{_id}-later"] = _terms.format("either ") + " or at your option any later version"
+            RULES.append((f"{_family}-{_full}-or-later", [f"{_id}-later"]))
+        SENTENCES[f"{_id}-only"] = _terms.format("")
+        RULES.append((f"{_family}-{_full}", [f"{_id}-only"]))
+SENTENCES["isc-grant"] = ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+                          "granted provided that the above copyright notice and this permission notice appear in all copies")
+RULES += [("ISC", ["isc-grant"]), ("MIT", ["mit-title"])]
+
+# Licences by the names that short statements use, without "the", "license" and "version".
+NAMES = {"mit": "MIT", "expat": "MIT", "isc": "ISC", "unlicense": "Unlicense", "free and unencumbered software": "Unlicense",
+         "cc0": "CC0-1.0", "cc0 1 0": "CC0-1.0", "bsd": "BSD", "new bsd": "BSD-3-Clause", "simplified bsd": "BSD-2-Clause"}
+NAMES |= {name: f"BSD-{n}-Clause" for n in "23" for name in (f"bsd {n} clause", f"{n} clause bsd")}
+for _id, _names, _versions in (
+        ("GPL", ["gnu general public", "gnu gpl", "gpl"], ["2.0", "3.0"]),
+        ("LGPL", ["gnu lesser general public", "gnu library general public", "gnu lgpl", "lgpl"], ["2.0", "2.1", "3.0"]),
+        ("AGPL", ["gnu affero general public", "gnu agpl", "agpl"], ["3.0"]),
+        ("MPL", ["mozilla public", "mpl"], ["1.1", "2.0"]), ("Apache", ["apache software", "apache"], ["2.0"]),
+        *((f"CC-{x.upper().replace(' ', '-')}", [f"cc {x}"], ["3.0", "4.0"]) for x in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"))):
+    for _name in _names:
+        NAMES[_name] = _id
+        for _version in _versions:
+            for _short in {_version.replace(".", " "), _version.removesuffix(".0").replace(".", " ")}:
+                NAMES |= {f"{_name} {_short}": f"{_id}-{_version}", f"{_name} {_short} only": f"{_id}-{_version}"}
+                NAMES |= {f"{_name} {_short}{later}": f"{_id}-{_version}-or-later" for later in (" or later", " or any later", " or newer")}
+_NAME = "(?:" + "|".join(sorted(NAMES, key=len, reverse=True)) + ")"
+# What follows a statement's verb, or a whole sentence that is only a name.
+_STATEMENT = (r"(?:^| )(?:licensed|released|distributed|available|published|provided|covered|governed|subject|redistribute|modify it)"
+              r"(?: [^ ]+){0,6}? (?:under|by|to)(?: (?:terms|conditions|of|and|a|an|both|either))* (" + _NAME + r"(?: .*)?)$"
+              r"|^(?:this is )?(" + _NAME + r"(?: mit| released into public domain)?)$")
+_MARKS = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+)(?:[ \t]+|$)"
+
+
+def stated_names(sentence: Column) -> Column:
+    """The licences that a normalised sentence states by name, as identifiers."""
+    plain = F.regexp_replace(F.regexp_replace(sentence, r"\b(l?a?gpl)v?(?=\d)", "$1 "), r"\bv ?(?=\d)", "")
+    plain = F.trim(F.regexp_replace(plain, r"\b(?:the|licen[cs]e|version)(?: |$)", ""))
+    said = F.concat(F.regexp_extract(plain, _STATEMENT, 1), F.regexp_extract(plain, _STATEMENT, 2))
+    names = F.create_map(*[F.lit(x) for pair in NAMES.items() for x in pair])
+    found = F.regexp_extract_all(said, F.lit(f"(?:^| )({_NAME})(?= |$)"), F.lit(1))
+    named = F.when(sentence.rlike(r"licen[cs]e|under|unencumbered"), found).otherwise(F.array().cast("array<string>"))
+    return F.transform(named, lambda n: F.concat(F.lit("states:"), names[n]))
+
 
 def normalised_sentences(text: Column) -> Column:
     """The sentences of a text as lower-case words and digits. A line break
-    ends a sentence unless the next line goes on in lower case."""
+    ends a sentence unless the next line goes on in lower case or the line ends
+    in a word that cannot end a sentence. Comment marks at line starts are dropped."""
+    text = F.regexp_replace(text, _MARKS, "")
+    text = F.regexp_replace(text, r"(?i)(?:SPDX-License-Identifier|\blicen[cs]e)[ \t]*:[ \t]*(?=[^\s])", "licensed under ")
+    text = F.regexp_replace(F.regexp_replace(text, r"(?i)\bv(?:er)?\.\s*(?=\d)", "version "), r"(?<=\d)\+", " or later")
+    text = F.regexp_replace(F.regexp_replace(text, r";\s+(?=either\s+version)", ", "),
+                            r"(?i)(?<=\b(?:the|of|under|by|gnu|general|public|version|free))[ \t\r]*\n[ \t]*(?=[^\s])", " ")
     joined = F.regexp_replace(text, r"(?<![.!?:;])[ \t\r]*\n[ \t]*(?=[a-z(])", " ")
     parts = F.split(F.lower(joined), r"[.!?:;]+\s+|\n+")
     return F.transform(parts, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
@@ -70,12 +127,14 @@ def find_licenses(docs: DataFrame, keep: list[str], text_column: str = "text") -
     """The `keep` columns with sentence_ids (the known licence sentences in
     text order) and licenses (sorted names of the rules that match)."""
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    # Every known sentence holds one of these stems, so other texts have none.
-    stated = F.coalesce(F.col(text_column).rlike("(?i)licen[cs]|redistribut|permission|rights|free software|permit"), F.lit(False))
+    # Every known sentence and statement holds one of these stems, so other texts have none.
+    stated = F.coalesce(F.col(text_column).rlike("(?i)licen[cs]|redistribut|permission|rights|free software|permit|unencumbered"
+                                            r"|under\s+(?:the\s+)?(?:mit|gnu|[la]?gpl|apache|mozilla|mpl|cc|bsd|isc|\d.clause)\b|under\s+cc0"), F.lit(False))
     sentences = F.when(stated, normalised_sentences(F.col(text_column))).otherwise(F.array().cast("array<string>"))
-    ids = F.filter(F.transform(sentences, lambda s: known[s]), lambda i: i.isNotNull())
+    ids = F.flatten(F.transform(sentences, lambda s: F.when(known[s].isNotNull(), F.array(known[s])).otherwise(stated_names(s))))
     found = docs.select(*keep, F.col(text_column)).withColumn("sentence_ids", ids)
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matches = [F.when(sequence.rlike(" " + " (?:[^ ]+ )*?".join(rule) + " "), F.lit(name)) for name, rule in RULES]
+    named = F.transform(F.filter("sentence_ids", lambda i: i.startswith("states:")), lambda i: F.substring(i, 8, 100))
     return found.select(*keep, "sentence_ids",
-                        F.array_sort(F.array_distinct(F.array_compact(F.array(*matches)))).alias("licenses"))
+                        F.array_sort(F.array_union(F.array_compact(F.array(*matches)), named)).alias("licenses"))

@@ -147,6 +147,20 @@ def test_licences_follow_ordered_rules(spark):
     assert all(stems.search(s) for s in licenses.SENTENCES.values())
 
 
+def test_usual_short_forms_of_licences(spark):
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"], "MIT License\n\nCopyright": ["MIT"],
+        "Released under the GNU General Public License, version 2.": ["GPL-2.0"], "Licensed under GPLv3+": ["GPL-3.0-or-later"],
+        "# SPDX-License-Identifier: MPL-2.0\nimport os": ["MPL-2.0"], "Dual licensed under MIT and Apache-2.0": ["Apache-2.0", "MIT"],
+        "# This library is free software; you can redistribute it and/or\n# modify it under the terms of the GNU Lesser General Public\n"
+        "# License as published by the Free Software Foundation; either\n# version 2.1 of the License, or (at your option) any later version.":
+        ["LGPL-2.1-or-later"], " * Licensed under the\n * ISC license": ["ISC"], "Available under CC0 1.0": ["CC0-1.0"],
+        "// This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "The report was released by MIT under new rules.": [], "It stood under the apache flag.": []}
+    got = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(_docs(spark, list(cases)), ["doc_id"]).collect()}
+    assert got == dict(enumerate(cases.values()))
+
+
 def test_language_evidence_is_fused(spark):
     english = ["the cat and the dog of the house", "this is the way that they went there", "with the others and then"]
     german = ["der hund und die katze in dem haus", "das ist der weg den sie gingen", "mit den anderen und dann"]
