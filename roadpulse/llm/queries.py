@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import (bpe, decontamination, exact_dedup, jaccard_join, language, licenses, passages, sharding,
+from roadpulse.llm import (bpe, decontamination, exact_dedup, jaccard_join, language, licenses, line_dedup, passages, sharding,
                            token_counts, toxicity)
 
 SHARDS = 40
@@ -86,3 +86,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents connected by a shingle similarity of 0.8 or more."""
     return jaccard_join.similar_groups(_table(spark, data_dir, "documents"))
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document many others share, and what remains without them."""
+    cut = line_dedup.drop_shared_lines(_table(spark, data_dir, "documents"))
+    return cut.select("doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("remaining_text").cast("binary"), 256).alias("kept_sha256"))
