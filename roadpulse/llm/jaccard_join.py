@@ -38,13 +38,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.components import components, star_links
 from roadpulse.llm.texts import WordHashes, map_texts, mixed, window_hashes, written
-from roadpulse.operators.clusters import connected_components
 
 SHINGLE_WORDS = 5
 PERCENT = 80
 DRAWS, ORDERS = 100, 6
 REGION_SETS = 3_000
+# A region's size counts long sets as several, so that its bytes are bounded too.
+SET_BYTES = 32_000
 PIVOTS = 16
 _ORDERS = np.random.default_rng(5).integers(0, 2**31, DRAWS * ORDERS, np.uint32) * 2 + 1
 
@@ -175,7 +177,8 @@ def region_links(rows: DataFrame, region_sets: int = REGION_SETS) -> DataFrame:
     (region, id, shingles) and are connected by links there."""
     rows, links, level = rows.withColumn("parent", F.lit(None).cast("long")), [], 0
     while True:
-        sizes = rows.groupBy("region").agg(F.count("*").alias("n")).filter(F.col("n") > region_sets)
+        held = F.ceil(F.sum(F.length("shingles")) / SET_BYTES)
+        sizes = rows.groupBy("region").agg(F.greatest(F.count("*"), held).alias("n")).filter(F.col("n") > region_sets)
         large = written(sizes, "large-regions")
         if large.isEmpty():
             links.append(_join_regions(rows.select("region", "id", "shingles")))
@@ -195,6 +198,7 @@ def region_links(rows: DataFrame, region_sets: int = REGION_SETS) -> DataFrame:
 def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    region_sets: int = REGION_SETS) -> DataFrame:
     """Per row: id, n_shingles and component_id, the smallest id that links reach."""
+    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     hashes = WordHashes()
 
     def describe(texts: list[bytes]) -> list:
@@ -205,27 +209,23 @@ def similar_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate([*regions, np.empty(0, np.int64)]))]
 
-    rows = written(map_texts(docs, [id_column], text_column, "n_shingles long, content binary, regions array<bigint>", describe)
-                   .withColumnRenamed(id_column, "id"), "shingled")
+    rows = written(map_texts(docs, ["id"], "text", "n_shingles long, content binary, regions array<bigint>", describe), "shingled")
     classes = written(rows.filter("content is not null and id is not null").groupBy("content")
                       .agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-sets")
     distinct = rows.join(classes, (rows["content"] == classes["content"]) & (rows["id"] == classes["first"]), "left_semi")
     members = distinct.select("id", F.explode("regions").alias("region"))
     shared = members.groupBy("region").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).filter("pivot < last")
-    near = written(members.join(shared.select("region", "pivot"), "region").filter("id != pivot")
-                   .select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "near-pivots")
-    nodes = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    regions = written(connected_components(nodes, near), "first-regions")
+    near = (members.join(shared.select("region", "pivot"), "region").filter("id != pivot")
+            .select(F.col("id").alias("a"), F.col("pivot").alias("b")))
+    # The members of a large group meet at many pivots; one link each keeps them together.
+    regions = written(components(written(star_links(near), "near-pivots")), "first-regions")
 
     def pack(texts: list[bytes]) -> list:
         return [pa.array((shingles(t, hashes).tobytes() for t in texts), pa.binary())]
 
-    candidates = docs.join(regions.withColumnRenamed("id", id_column), id_column)
-    sets = map_texts(candidates, [id_column, "component"], text_column, "shingles binary", pack)
-    sets = written(sets.select(F.xxhash64("component").alias("region"), F.col(id_column).alias("id"), "shingles"), "shingle-sets")
-    links = written(region_links(sets, region_sets), "links")
-    ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    reached = connected_components(ends, links).withColumnRenamed("id", "first")
+    sets = map_texts(docs.join(regions, "id"), ["id", "component"], "text", "shingles binary", pack)
+    sets = written(sets.select(F.xxhash64("component").alias("region"), "id", "shingles"), "shingle-sets")
+    reached = components(written(region_links(sets, region_sets), "links")).withColumnRenamed("id", "first")
     found = written(classes.join(reached, "first", "left").filter("copies > 1 or component is not null")
                     .select("content", F.coalesce("component", "first").alias("component")), "components")
     return (rows.join(found, "content", "left")
