@@ -3,8 +3,8 @@ benchmark items.
 
 A window is ten consecutive words of an item; an item of fewer words is one
 window. The windows form a hash set that is broadcast in blocks of bounded
-size; every text is scanned once per block, and each hash hit is verified
-against the words themselves. One block holds a million windows, so any usual
+size, built once each; every text is scanned once per block, and each hash hit is
+verified against the words themselves. One block holds a million windows, so any usual
 benchmark needs a single scan; a larger one needs more scans, not more memory.
 
 Defined cases: words are runs of ASCII letters and digits and of characters
@@ -15,13 +15,15 @@ item id is written as an empty string; empty tables give clean documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import collections
+import itertools
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.core.broadcast import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadpulse.llm.texts import WordHashes, window_hashes, written
 
@@ -36,78 +38,95 @@ def words(text: bytes) -> list[bytes]:
 
 
 class WindowIndex:
-    """Item windows by length and hash, with a bit table that settles nearly
-    every lookup without touching the dictionary."""
-
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]]):
-        self.by_length: dict[int, tuple[np.ndarray, dict]] = {}
-        self.bits = min(26, max(16, (64 * len(windows)).bit_length()))
-        hashes = WordHashes()
-        for window, items in windows.items():
-            length = len(window)
-            table, found = self.by_length.setdefault(length, (np.zeros(2**self.bits, bool), {}))
-            value = int(window_hashes(hashes.of(list(window)), length)[0])
-            table[value >> (64 - self.bits)] = True
-            found.setdefault(value, {})[window] = sorted(items)
+    """The windows of some items: for each length their sorted hashes, each with
+    its item and its place in the items' words, against which hits are verified.
+    A bit table settles nearly every lookup. A million windows take about 40 MB."""
+
+    def __init__(self, items: list[str], texts: list[list[bytes]]):
+        self.items, self.words = items, b"".join(b" ".join(own) + b" " for own in texts)
+        parts, hashes, offset = collections.defaultdict(list), WordHashes(), 0
+        for item, own in enumerate(texts):
+            length = min(len(own), WINDOW_WORDS)
+            ends = offset + np.cumsum([len(word) + 1 for word in own])
+            values = window_hashes(hashes.of(own), length)
+            starts = np.concatenate([[offset], ends])[:len(values)]
+            parts[length].append((values, np.full(len(values), item, np.int32), starts))
+            offset = int(ends[-1])
+        self.tables = {}
+        for length, found in parts.items():
+            values, owners, starts = (np.concatenate(column) for column in zip(*found))
+            order = np.argsort(values)
+            shift = np.uint64(64 - min(24, max(10, (8 * len(values)).bit_length())))
+            used = np.zeros(2**(64 - int(shift)), bool)
+            used[values >> shift] = True
+            self.tables[length] = values[order], owners[order], starts[order], used, shift
 
     def mark(self, text: list[bytes], hashes: np.ndarray, hit: np.ndarray, items: set[str]) -> None:
         """Marks the words inside any occurrence of a window and adds its items."""
-        shift = np.uint64(64 - self.bits)
-        for length, (table, found) in self.by_length.items():
-            values = window_hashes(hashes, length)
-            for start in np.flatnonzero(table[values >> shift]).tolist():
-                own = found.get(int(values[start]), {}).get(tuple(text[start:start + length]))
-                if own is not None:
-                    hit[start:start + length] = True
-                    items.update(own)
-
-
-def _blocks(benchmark: DataFrame, item_column: str, text_column: str, limit: int) -> Iterator[dict]:
-    """The benchmark's windows in blocks of about `limit`, streamed to the driver."""
-    block: dict[tuple[bytes, ...], set[str]] = {}
-    items = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")), text_column)
-    for item, text in items.toLocalIterator():
+        for length, (values, owners, starts, used, shift) in self.tables.items():
+            own = window_hashes(hashes, length)
+            places = np.flatnonzero(used[own >> shift])
+            ranges = (values.searchsorted(own[places], side) for side in ("left", "right"))
+            for place, first, end in zip(places.tolist(), *(r.tolist() for r in ranges)):
+                window = b" ".join(text[place:place + length]) + b" " if first < end else b""
+                for found in range(first, end):
+                    if self.words.startswith(window, starts[found]):
+                        hit[place:place + length] = True
+                        items.add(self.items[owners[found]])
+
+
+def _blocks(benchmark: DataFrame, item_column: str, text_column: str, limit: int) -> Iterator[WindowIndex]:
+    """The benchmark's windows in blocks of at most `limit`, streamed through the
+    driver one block at a time. Long items are cut so that no window is lost."""
+    items, texts, held = [], [], 0
+    rows = benchmark.select(F.coalesce(F.col(item_column).cast("string"), F.lit("")), text_column)
+    for item, text in rows.toLocalIterator():
         own = words((text or "").encode())
-        length = min(len(own), WINDOW_WORDS)
-        for start in range(len(own) - length + 1 if own else 0):
-            block.setdefault(tuple(own[start:start + length]), set()).add(item)
-            if len(block) >= limit:
-                yield block
-                block = {}
-    yield block
+        windows = len(own) - min(len(own), WINDOW_WORDS) + 1 if own else 0
+        start = 0
+        while start < windows:
+            count = min(windows - start, limit - held)
+            items.append(item)
+            texts.append(own[start:start + count + min(len(own), WINDOW_WORDS) - 1])
+            start, held = start + count, held + count
+            if held == limit:
+                yield WindowIndex(items, texts)
+                items, texts, held = [], [], 0
+    if items:
+        yield WindowIndex(items, texts)
+
+
+def _looking_up(shared: Broadcast) -> Callable[..., Column]:
+    """The scan of texts for one block's windows, given what earlier blocks hit."""
+    @F.pandas_udf("n_words long, n_hit long, hit binary, items array<string>")
+    def look(texts: pd.Series, hits: pd.Series, known: pd.Series) -> pd.DataFrame:
+        hashes, out = WordHashes(), []
+        for text, before, items in zip(texts, hits, known):
+            own, items = words((text or "").encode()), set(items)
+            hit = (np.unpackbits(np.frombuffer(before, np.uint8), count=len(own)).astype(bool) if before
+                   else np.zeros(len(own), bool))
+            shared.value.mark(own, hashes.of(own), hit, items)
+            marked = int(hit.sum())
+            out.append((len(own), marked, np.packbits(hit).tobytes() if marked else b"", sorted(items)))
+        return pd.DataFrame(out, columns=["n_words", "n_hit", "hit", "items"])
+
+    return look
 
 
 def scan(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id",
          item_text_column: str = "text", block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """The input rows as struct `doc`, with n_words, n_hit (words inside any
-    window occurrence), `hit` (one bit per word) and `items` (sorted ids)."""
-    state = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"),
-                        F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_hit"),
-                        F.lit(b"").alias("hit"), F.array().cast("array<string>").alias("items"))
-    schema = StructType.fromDDL("text binary, n_words long, n_hit long, hit binary, items array<string>")
-    schema = StructType([state.schema["doc"], *schema.fields])
-    for number, block in enumerate(_blocks(benchmark, item_column, item_text_column, block_windows)):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            index, hashes = WindowIndex(shared.value), WordHashes()
-            for batch in batches:
-                out = []
-                for text, before, known in zip(*(batch.column(c).to_pylist() for c in ("text", "hit", "items"))):
-                    own, items = words(text), set(known)
-                    hit = (np.unpackbits(np.frombuffer(before, np.uint8), count=len(own)).astype(bool) if before
-                           else np.zeros(len(own), bool))
-                    index.mark(own, hashes.of(own), hit, items)
-                    marked = int(hit.sum())
-                    out.append((len(own), marked, np.packbits(hit).tobytes() if marked else b"", sorted(items)))
-                made = [pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 4, (
-                    pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.string())))]
-                yield pa.RecordBatch.from_arrays([batch.column("doc"), batch.column("text"), *made], names=schema.names)
-
+    window occurrence), `hit` (one bit per word) and `items` (sorted ids). Only
+    texts, and what earlier blocks found in them, go to Python."""
+    state = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("text"),
+                        F.struct(F.lit(b"").alias("hit"), F.array().cast("array<string>").alias("items")).alias("found"))
+    blocks = _blocks(benchmark, item_column, item_text_column, block_windows)
+    for number, index in enumerate(itertools.chain([next(blocks, WindowIndex([], []))], blocks)):
+        look = _looking_up(docs.sparkSession.sparkContext.broadcast(index))
         if number:
             state = written(state, "scanned")
-        state = state.mapInArrow(run, schema)
-    return state.drop("text")
+        state = state.select("doc", "text", look("text", "found.hit", "found.items").alias("found"))
+    return state.select("doc", "found.*")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",

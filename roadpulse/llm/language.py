@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.texts import map_texts, strings, written
+from roadpulse.llm.texts import from_texts, strings, written
 
 TRAINING_ROWS = 20_000
 GRAMS = 1 << 16
@@ -97,7 +97,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: str = "
                 out.append(None)
         return [pa.array(out, pa.list_(pa.float64()))]
 
-    scored = map_texts(rows, ["doc", "__host", "__suffix", "__declared"], "__text", "__log array<double>", compute)
+    scored = rows.withColumn("__log", from_texts("__text", "likelihoods array<double>", compute)["likelihoods"]).drop("__text")
     if not languages:
         return scored.select("doc", none.alias("language"), F.lit(0.0).alias("confidence"))
     if not (host or suffix or declared):
@@ -137,10 +137,11 @@ def _decided(rows: DataFrame, languages: list[str], scores: list[Column]) -> Dat
 
 def page_columns(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """The pages with the evidence that their address and markup hold: host,
-    address suffix, declared language and visible text."""
+    address suffix, declared language and visible text. Columns that already have
+    these names are replaced."""
     host = F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1))
     visible = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " "), r"<[^>]*>", " ")
     tag = F.lower(F.regexp_extract(html, r"(?i)<html[^>]*\blang\s*=\s*[\"']?([a-zA-Z]+)", 1))
-    return pages.select("*", F.nullif(host, F.lit("")).alias("page_host"),
-                        F.nullif(F.regexp_extract(host, r"\.([^.]+)$", 1), F.lit("")).alias("page_suffix"),
-                        F.nullif(tag, F.lit("")).alias("page_declared"), visible.alias("page_text"))
+    return pages.withColumns({"page_host": F.nullif(host, F.lit("")),
+                              "page_suffix": F.nullif(F.regexp_extract(host, r"\.([^.]+)$", 1), F.lit("")),
+                              "page_declared": F.nullif(tag, F.lit("")), "page_text": visible})

@@ -9,13 +9,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from roadpulse.workspace import work_dir
 
 WORD_CACHE = 200_000
+SLICE_ROWS = 1000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,3 +78,20 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def strings(values: Iterable[str]) -> pa.Array:
     return pa.array(values, pa.string())
+
+
+def from_texts(text: str, columns: str, compute: Callable[[list[bytes]], list]) -> Column:
+    """A struct of `columns` (a DDL string) that `compute` derives from texts in
+    UTF-8, as in `map_texts`. Only the text goes to Python; a null one is empty."""
+    fields = StructType.fromDDL(columns)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            made = []
+            for start in range(0, max(len(batch), 1), SLICE_ROWS):
+                arrays = compute(batch[start:start + SLICE_ROWS].to_pylist())
+                arrays = [pa.array(a, to_arrow_type(f.dataType)) if not isinstance(a, pa.Array) else a for a, f in zip(arrays, fields)]
+                made.append(pa.StructArray.from_arrays(arrays, names=fields.names))
+            yield pa.concat_arrays(made)
+
+    return F.arrow_udf(run, fields)(F.coalesce(F.col(text), F.lit("")).cast("binary"))
