@@ -89,7 +89,8 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     rows = docs.select(F.struct("*").alias("__row"), F.col(id_column).alias("__own"), F.sha2(F.regexp_replace(
         F.coalesce(text_column, F.lit("")), r"[\x20\x09-\x0D]+", " ").cast("binary"), 256).alias("__text"))
     same = F.col("__own").eqNullSafe(F.col("__id")) & (F.col("__text") == F.col("__digest"))
-    dropped = written(labels.filter("not kept").distinct(), "dropped")
+    # Rows and decisions meet by sort and merge at any size, so that what is shuffled grows evenly with the input.
+    dropped = written(labels.filter("not kept").distinct(), "dropped").hint("merge")
     full_copies = written(labels.filter("kept").groupBy("__id", "__digest").count().filter("count > 1"), "full-copies")
     kept = rows.join(dropped, same, "left_anti")
     if not full_copies.isEmpty():
