@@ -6,6 +6,7 @@ from roadpulse.functions.columns import (
     day_name,
     duration_minutes,
     duration_seconds,
+    epoch_micros,
     epoch_seconds,
     flag,
     grid_cell,

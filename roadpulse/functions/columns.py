@@ -132,6 +132,11 @@ def epoch_seconds(c: str | Column) -> Column:
     return F.unix_timestamp(col) + (F.date_part(F.lit("SECOND"), col) - F.second(col))
 
 
+def epoch_micros(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock time, in any session time zone."""
+    return (epoch_seconds(c) * F.lit(1_000_000)).cast("long")
+
+
 def hour_floor(c: str | Column) -> Column:
     """A wall-clock time cut down to its whole hour, without a time zone."""
     col = _col(c)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import schema, workspace
-from roadpulse.operators import cleaning, clusters, features, quality, reports, sketches, upsert
+from roadpulse.operators import cleaning, clusters, features, follow_on, quality, reports, sketches, upsert, weather
 from roadpulse.ml import dataset, evaluation
 from roadpulse.plans import batch, model
 from roadpulse.sources import csv_files, tables, uploads
@@ -267,6 +267,16 @@ def approx_top_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_top_streets(tables.reports(spark, data_dir))
 
 
+def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents that happened close to an earlier one not yet cleared."""
+    return follow_on.secondary_accidents(report_upsert_latest(spark, data_dir))
+
+
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing weather values filled from the station's latest observation."""
+    return weather.fill_weather_gaps(tables.reports(spark, data_dir))
+
+
 # Landing bucket.
 
 def upload_trigger_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ are checked with strict patterns before a safe cast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,16 +31,16 @@ BYTE_ORDER_MARK = "﻿"
 # backtracking through long descriptions.
 FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DOUBLE_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?\z"
 BOOLEAN_VALUES = ("true", "false")
 
 
-def clean_line() -> Column:
+def clean_line(keep_returns: bool = False) -> Column:
     """A line without its trailing carriage return, and line 1 without a
     leading byte-order mark."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.col("line") if keep_returns else F.regexp_replace(F.col("line"), r"\r\z", "")
     return F.when(F.col("line_no") == 1, F.regexp_replace(text, f"^{BYTE_ORDER_MARK}", "")).otherwise(text)
 
 
@@ -72,25 +72,44 @@ def _with_states(df: DataFrame, keys: list[str], order: str) -> DataFrame:
             .drop("_flips", "_settled", "_turns"))
 
 
-def assemble_records(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
+def file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The text lines of CSV files as (source_key, line_no, line), the shape in
+    which landed files are stored; source_key is the file's path.
+
+    Files are read in parallel parts. Lines are counted per part, and each part
+    starts its numbers where the part before it ends, so that records which cross
+    parts come together as any other. What is broadcast is one row per part."""
+    part = ["source_key", "start"]
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("source_key"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+    parts = lines.groupBy(*part).agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    before = Window.partitionBy("source_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*part, "first", F.coalesce(F.sum("lines").over(before), F.lit(0)).alias("before"))
+    return (lines.join(F.broadcast(parts), part)
+            .select("source_key", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line"))
+
+
+def assemble_records(lines: DataFrame, block_lines: int = 100_000, keep_returns: bool = False) -> DataFrame:
     """Joins the physical lines of each file into CSV records.
 
     Returns (source_key, line_no, text, unterminated): line_no is the record's
     first line, text its lines joined by line breaks. A byte-order mark at
     the start of line 1 and a carriage return at the end of any line are
-    removed, and blank lines between records are skipped. A record may have
-    any length. One whose quote is still open at the end of its file comes
+    removed (unless `keep_returns`), and blank lines between records are
+    skipped. Line 1 is the header and a record of its own whatever its quotes,
+    so no record is lost to a broken one. A record may have any length. One whose quote is still open at the end of its file comes
     back as unterminated and without text: its lines, which may be most of the
     file, are not gathered.
 
     Lines are read in blocks, so no task orders a whole file; what the blocks
     pass on is worked out from one row per block."""
-    text = clean_line()
+    text, body = clean_line(keep_returns), F.col("line_no") > 1
     base = lines.select(
         "source_key", "line_no", text.alias("text"),
         F.floor((F.col("line_no") - 1) / F.lit(block_lines)).alias("block"),
-        text.rlike(OPEN_AT_END).alias("ends_outside_start"),
-        F.concat(F.lit('"'), text).rlike(OPEN_AT_END).alias("ends_inside_start"))
+        (body & text.rlike(OPEN_AT_END)).alias("ends_outside_start"),
+        (body & F.concat(F.lit('"'), text).rlike(OPEN_AT_END)).alias("ends_inside_start"))
     scanned = _with_states(base, ["source_key", "block"], "line_no")
 
     def after(state: str) -> Column:
@@ -126,7 +145,7 @@ def assemble_records(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
     records = kept.groupBy("source_key", "record_start", "unterminated").agg(
         F.array_sort(F.collect_list(F.when(~F.col("unterminated"), F.struct("line_no", "text")))).alias("parts"))
     joined = F.array_join(F.transform("parts", lambda p: p["text"]), "\n")
-    return records.select("source_key", F.col("record_start").cast("int").alias("line_no"),
+    return records.select("source_key", F.col("record_start").alias("line_no"),
                           F.when(~F.col("unterminated"), joined).alias("text"), "unterminated")
 
 
@@ -141,19 +160,19 @@ def _fully_split(text: Column, fields: Column) -> Column:
     return F.array_join(fields, ",") == text
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: Column, keep_empty: bool = False) -> Column:
     """Field value: outer quotes removed and doubled quotes undone; an empty
-    field is NULL."""
+    field is NULL, with `keep_empty` only if it has no quotes."""
     inner = F.replace(F.substring(field, F.lit(2), F.length(field) - F.lit(2)), F.lit('""'), F.lit('"'))
     value = F.when(field.startswith('"') & (F.length(field) >= 2), inner).otherwise(field)
-    return F.when(value == "", F.lit(None).cast("string")).otherwise(value)
+    return F.when((field if keep_empty else value) == "", F.lit(None).cast("string")).otherwise(value)
 
 
 def header_names(header_text: Column) -> Column:
     """Standard column names from a header record."""
     names = F.transform(split_fields(header_text), lambda f: unquote(f))
     return F.transform(names, lambda n: F.replace(
-        F.regexp_replace(F.lower(F.trim(n)), r"\(([^)]*)\)", "_$1"), F.lit("%"), F.lit("perc")))
+        F.regexp_replace(F.lower(n), r"\(([^)]*)\)", "_$1"), F.lit("%"), F.lit("perc")))
 
 
 def parse_value(raw: Column, data_type: T.DataType) -> tuple[Column, Column]:
@@ -225,7 +244,7 @@ def parse_records(records: DataFrame, header_lines: DataFrame | None = None) ->
     typed = raw_columns.select("source_key", "line_no", *typed_parts,
                                F.coalesce(*ok_parts).alias("_bad"))
     valid = (typed.filter(F.col("_bad").isNull())
-             .select(*schema.REPORT_COLUMNS, "source_key", F.col("line_no").cast("int")))
+             .select(*schema.REPORT_COLUMNS, "source_key", "line_no"))
     quarantined = (checked.filter(F.col("reason").isNotNull()).select("source_key", "line_no", "reason")
                    .unionByName(typed.filter(F.col("_bad").isNotNull())
                                 .select("source_key", "line_no",
@@ -234,7 +253,8 @@ def parse_records(records: DataFrame, header_lines: DataFrame | None = None) ->
 
 
 def ingest_csv_lines(lines: DataFrame, block_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
-    """Landed CSV text to (typed report rows, quarantined records)."""
+    """Landed CSV text to (typed report rows, quarantined records). Line numbers
+    keep the type they have in `lines`."""
     return parse_records(assemble_records(lines, block_lines), file_headers(lines))
 
 

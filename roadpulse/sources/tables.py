@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadpulse import schema
+from roadpulse.sources import csv_files
 
 REPORTS_TABLE = "accident_reports"
 CSV_LINES_TABLE = "csv_lines"
@@ -68,22 +69,9 @@ def upload_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV report files with the senders' 46 column names, read with
-    a declared all-text schema and typed with the same strict rules as landed
-    CSV lines. Spark checks every file's header against the declared names
-    (a file with another column order fails rather than binding by
-    position); quoting follows the CSV standard and a quoted field may span
-    lines. Values that do not parse become NULL, so the cleaning step drops
-    rows that lose a required field."""
-    from roadpulse.sources.csv_files import parse_value
-
-    text_schema = T.StructType([T.StructField(c, T.StringType()) for c in schema.SENDER_COLUMNS])
-    rows = (spark.read.schema(text_schema)
-            .option("header", True).option("enforceSchema", False)
-            .option("multiLine", True).option("escape", '"')
-            .option("nullValue", "").option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path))
-    renamed = rows.toDF(*schema.REPORT_COLUMNS)
-    return renamed.select(*[parse_value(F.col(name), data_type)[0].alias(name)
-                            for name, data_type in schema.REPORT_FIELDS])
+    """The valid reports of headered CSV files, typed by the same strict rules as
+    landed CSV lines and bound by header name. A quoted field may span lines, and
+    a large file is read by many tasks. `csv_files.ingest_csv_lines` on the same
+    `file_lines` also gives the records that fail."""
+    valid, _ = csv_files.ingest_csv_lines(csv_files.file_lines(spark, path))
+    return valid.select(*schema.REPORT_COLUMNS)

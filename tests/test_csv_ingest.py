@@ -11,6 +11,7 @@ import re
 from roadpulse import schema
 from roadpulse.sources import csv_files, tables
 from tests.conftest import sample_dir
+from tests.rows import BASE
 
 SENDER_HEADER = [
     "ID", "Source", "Severity", "Start_Time", "End_Time", "Start_Lat", "Start_Lng", "End_Lat", "End_Lng",
@@ -210,3 +211,17 @@ def test_a_quote_open_at_the_end_of_the_file_is_quarantined(spark):
     lines.insert(2, lines[1].replace("Crash on Main St", '"Crash on Main St'))
     valid, bad = _ingested(spark, lines, block_lines=3)
     assert sorted(valid) == [2] and bad == [(3, "malformed_quotes")]
+
+
+def test_no_record_is_lost_to_a_broken_header(spark):
+    good = ",".join("" if BASE.get(c) is None else str(BASE[c]) for c in schema.REPORT_COLUMNS)
+    header = ",".join(schema.SENDER_COLUMNS)
+    files = {"open": [header.replace("Source", '"Source'), good, good], "spaces": [header.replace("ID", " ID "), good],
+             "breaks": [header, good.replace("2024-01-05 08:00:00", '"2024-01-05 08:00:00\n"'), good.replace(",2,", ',"2\n",', 1), good]}
+    rows = [(key, n, line) for key, parts in files.items() for n, line in enumerate("\n".join(parts).split("\n"), 1)]
+    lines = spark.createDataFrame(rows, "source_key string, line_no int, line string")
+    valid, failed = csv_files.ingest_csv_lines(lines)
+    assert [(r["source_key"], r["line_no"]) for r in valid.collect()] == [("breaks", 6)]
+    assert sorted(map(tuple, failed.collect())) == [
+        ("breaks", 2, "unparsable:start_time"), ("breaks", 4, "unparsable:severity"),
+        ("open", 2, "bad_header"), ("open", 3, "bad_header"), ("spaces", 2, "bad_header")]
