@@ -241,8 +241,10 @@ def parse_records(records: DataFrame, header_lines: DataFrame | None = None) ->
         value, parses = parse_value(F.col(f"_raw_{i}"), data_type)
         typed_parts.append(value.alias(name))
         ok_parts.append(F.when(~parses, F.lit(name)))
-    typed = raw_columns.select("source_key", "line_no", *typed_parts,
-                               F.coalesce(*ok_parts).alias("_bad"))
+    # `inline` makes plain columns of the parsed values. Otherwise the optimizer carries
+    # all parsing expressions into every later filter and runs out of memory.
+    typed = raw_columns.select("source_key", "line_no", F.inline(F.array(F.struct(
+        *typed_parts, F.coalesce(*ok_parts).alias("_bad")))))
     valid = (typed.filter(F.col("_bad").isNull())
              .select(*schema.REPORT_COLUMNS, "source_key", "line_no"))
     quarantined = (checked.filter(F.col("reason").isNotNull()).select("source_key", "line_no", "reason")
