@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse import schema
 from roadpulse.config import CLEANING, FEATURES, CleaningConfig, FeatureConfig
 from roadpulse.functions import duration_minutes, rush_hour_flag, weekend_flag
-from roadpulse.operators.cleaning import clean
+from roadpulse.operators.cleaning import clean, fill_defaults, require_fields
 
 
 def calendar_parts(df: DataFrame, ts: str = "start_time") -> DataFrame:
@@ -42,6 +42,15 @@ def master_clean(raw: DataFrame, cleaning: CleaningConfig = CLEANING,
     return add_features(clean(raw, cleaning), features).select(*schema.MASTER_COLUMNS)
 
 
+def master_with_arrival(raw: DataFrame, cleaning: CleaningConfig = CLEANING, features: FeatureConfig = FEATURES) -> DataFrame:
+    """The feature table with `arrived_at`, when the first of the raw reports that
+    cleaning collapses into a row landed."""
+    kept = [c for c in raw.columns if c not in set(cleaning.dropped)]
+    distinct = raw.groupBy(*kept).agg(F.min("received_at").alias("arrived_at"))
+    clean_rows = fill_defaults(require_fields(distinct, cleaning.required), cleaning.fill)
+    return add_features(clean_rows, features).select(*schema.MASTER_COLUMNS, "arrived_at")
+
+
 def ml_ready(master: DataFrame, exclude: Iterable[str] = schema.ML_EXCLUDED) -> DataFrame:
     """The feature table without the columns the model must not see. Rows are
     not deduplicated again."""

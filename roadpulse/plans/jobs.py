@@ -8,15 +8,23 @@ returns a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse import schema, workspace
 from roadpulse.operators import cleaning, clusters, features, follow_on, quality, reports, sketches, upsert, weather
-from roadpulse.ml import dataset, evaluation
+from roadpulse.ml import alerts, clearance, dataset, evaluation, importance, search
 from roadpulse.plans import batch, model
 from roadpulse.sources import csv_files, tables, uploads
 
 
+# What models learn from lies before this time, what they are tried on after it.
+CUTOFF = dt.datetime(2022, 1, 1)
+
+
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table of `data_dir`: cleaned and derived once per version
     of the input files, written to the shared folder and reused by every
@@ -371,6 +379,49 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.importance(spark, _trained(spark, data_dir))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy that the stored model loses on the test rows when one feature is mixed up."""
+    folder = _trained(spark, data_dir)
+    test = model.split_rows(spark, folder).filter("split = 'test'").drop("split")
+    return importance.permutation_importance(search.load_model(folder), test)
+
+
+def publish_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the seven datasets, trains on the published ml_ready and reports how the model does."""
+    root = workspace.work_dir(spark, "published-and-trained", workspace.input_tag(data_dir))
+    return model.publish_and_train(spark, tables.reports(spark, data_dir), root, f"{_model_dir(spark, data_dir)}-published")
+
+
+def severity_model_drift(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Monthly accuracy on newly arrived reports of a model trained on those before `cutoff`."""
+    folder = f"{_model_dir(spark, data_dir)}-before-{cutoff:%Y%m%d%H%M%S}"
+    return model.severity_drift(spark, tables.reports(spark, data_dir), cutoff, folder)
+
+
+def severe_case_alerts(spark: SparkSession, data_dir: str, alert_share: float = 0.1) -> DataFrame:
+    """Test reports ranked by how likely they are of severity 4, the top share flagged."""
+    folder, rows = f"{_model_dir(spark, data_dir)}-severe", training_split(spark, data_dir)
+    alerts.train_severe_model(rows.filter("split = 'train'").drop("split"), folder)
+    return alerts.severe_alerts(PipelineModel.load(folder), rows.filter("split = 'test'").drop("split"), alert_share)
+
+
+def severe_case_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the severity-4 test reports that the alerts flag, beside the share that the accuracy-driven model finds."""
+    severe = F.col("severity") == 4
+    flagged = severe_case_alerts(spark, data_dir).filter(severe).agg(F.avg(F.col("flagged").cast("double")).alias("alert_recall"))
+    found = severity_predictions(spark, data_dir).filter(severe).agg(
+        F.count("*").alias("severe_rows"), F.avg((F.col("predicted_severity") == 4).cast("double")).alias("model_recall"))
+    return found.join(flagged, how="left")
+
+
+def clearance_time_forecast(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
+    """Clearance times forecast for accidents from `cutoff` on, by a model fitted on those before."""
+    known, new = clearance.split_at(_master(spark, data_dir), cutoff)
+    folder = f"{_model_dir(spark, data_dir)}-clearance"
+    clearance.train_clearance_model(known, folder)
+    return clearance.forecast_clearance(PipelineModel.load(folder), new)
+
+
 # Clustering.
 
 def incident_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
