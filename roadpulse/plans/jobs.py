@@ -9,16 +9,17 @@ returns a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schema, workspace
-from roadpulse.operators import cleaning, clusters, features, follow_on, quality, reports, sketches, upsert, weather
+from roadpulse.operators import cleaning, clusters, features, follow_on, quality, reports, sketches, sql_reports as sql_texts, upsert, weather
 from roadpulse.ml import alerts, clearance, dataset, evaluation, importance, search
 from roadpulse.plans import batch, model
-from roadpulse.sources import csv_files, tables, uploads
+from roadpulse.sources import archive, csv_files, tables, uploads
 
 
 # What models learn from lies before this time, what they are tried on after it.
@@ -116,6 +117,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_trend(_master(spark, data_dir))
 
 
+def sql_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five SQL reports, run as SQL text over the feature table, in one table."""
+    return sql_texts.run_sql_reports(_master(spark, data_dir))
+
+
 # Dashboard tables.
 
 def geo_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,6 +327,19 @@ def incident_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.refresh(spark, tables.reports(spark, data_dir), root)
 
 
+def csv_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the seven datasets from parsed reports and landed CSV text together."""
+    root = workspace.work_dir(spark, "published-with-csv", workspace.input_tag(data_dir))
+    return batch.refresh_with_csv(spark, tables.reports(spark, data_dir), tables.csv_lines(spark, data_dir), root)
+
+
+def csv_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reports archived as one CSV file, as read back from it."""
+    path = workspace.work_dir(spark, "archives", workspace.input_tag(data_dir), uuid.uuid4().hex)
+    archive.write_archive(tables.reports(spark, data_dir), path)
+    return archive.restore_archive(spark, path, schema.RAW_SCHEMA)
+
+
 # Severity model.
 
 def _model_dir(spark: SparkSession, data_dir: str) -> str:
@@ -434,7 +453,7 @@ def hotspot_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.hotspot_centers(_master(spark, data_dir))
 
 
-def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_report_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV records that fail parsing: source_key, line_no, reason."""
     _, quarantined = csv_files.ingest_csv_lines(tables.csv_lines(spark, data_dir))
     return quarantined

@@ -2,11 +2,12 @@
 
 Notifications are filtered to report-file creations and deduplicated on
 event_id in the state store, so a redelivered notification never passes
-twice. Each micro-batch is claimed (written to the dispatch log under its
-batch id) before its handler runs; a replayed batch finds its claim and
-does nothing, so every accepted notification starts at most one run.
+twice. The run log keeps two records of each micro-batch: that its run started,
+written before the handler is called, and that it was completed, written after.
+A replayed batch is skipped only if it was completed; a run that failed or was
+cut off is repeated, so handlers must write their results under the batch id.
 
-`land_csv_files` is the handler for uploaded CSV files: their rows land where
+`land_uploaded_files` is the handler for report files: their rows land where
 `refresh_on_arrival` reads, so an upload ends in refreshed datasets.
 """
 
@@ -25,6 +26,9 @@ from roadpulse.streaming.arrivals import batch_folder
 from roadpulse.workspace import path_exists
 
 
+STARTED, COMPLETED = "started", "completed"
+
+
 def notifications(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Notification rows landing as Parquet files in `folder`, as a stream."""
     return (spark.readStream.schema(tables.UPLOAD_EVENTS_SCHEMA)
@@ -32,34 +36,41 @@ def notifications(spark: SparkSession, folder: str, files_per_trigger: int = 1)
             .parquet(folder))
 
 
-def land_csv_files(lines_path: str, landing: str, quarantine: str) -> Callable[[DataFrame, int], None]:
-    """A handler that parses the CSV files named by a batch of notifications.
-    Their typed rows land as report files in `landing`, records that fail
-    parsing in `quarantine` with the reason. `lines_path` holds the text lines
-    of landed files; only those of the named files are parsed."""
+def land_uploaded_files(lines_path: str, landing: str, quarantine: str,
+                        reports_path: str | None = None) -> Callable[[DataFrame, int], None]:
+    """A handler that takes in the files named by a batch of notifications.
+    `lines_path` holds the text lines of CSV files and `reports_path` the reports of
+    files already parsed; only rows of the named files are read. Typed rows land as
+    report files in `landing`, records that fail parsing in `quarantine` with the
+    reason. Rows from CSV text arrived when their file was announced, so a repeated
+    run lands the same rows. A file announced again lands again, and the refresh
+    drops its rows as repeats."""
     def handle(accepted: DataFrame, batch_id: int) -> None:
-        files = accepted.select(F.col("object_key").alias("source_key")).distinct()
-        lines = tables.read_csv_lines(accepted.sparkSession, lines_path).join(files, "source_key", "left_semi")
+        spark = accepted.sparkSession
+        files = accepted.groupBy(F.col("object_key").alias("source_key")).agg(F.min("event_time").alias("received_at"))
+        lines = tables.read_csv_lines(spark, lines_path).join(files, "source_key", "left_semi")
         valid, failed = csv_files.ingest_csv_lines(lines)
         failed.write.mode("overwrite").parquet(batch_folder(quarantine, batch_id))
-        (valid.withColumn("received_at", F.localtimestamp()).select(*schema.RAW_COLUMNS)
-         .write.mode("overwrite").parquet(batch_folder(landing, batch_id)))
+        rows = valid.join(files, "source_key").select(*schema.RAW_COLUMNS)
+        if reports_path is not None:
+            rows = rows.unionByName(tables.read_reports(spark, reports_path).join(files, "source_key", "left_semi"))
+        rows.write.mode("overwrite").parquet(batch_folder(landing, batch_id))
     return handle
 
 
 def start_dispatch(spark: SparkSession, stream: DataFrame, handler: Callable[[DataFrame, int], None],
                    log_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Calls `handler(accepted, batch_id)` once per micro-batch of newly
-    accepted notifications (event_id, object_key, event_time)."""
+    """Calls `handler(accepted, batch_id)` for each micro-batch of newly accepted
+    notifications (event_id, object_key, event_time), again if it failed."""
     accepted = uploads.accepted_notifications(stream)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        claim = batch_folder(log_root, batch_id)
-        if path_exists(spark, os.path.join(claim, "_SUCCESS")):
+        started, completed = (batch_folder(os.path.join(log_root, part), batch_id) for part in (STARTED, COMPLETED))
+        if path_exists(spark, os.path.join(completed, "_SUCCESS")):
             return
-        # A claim without its success mark was cut off before its handler began.
-        batch.write.mode("overwrite").parquet(claim)
-        handler(spark.read.parquet(claim), batch_id)
+        batch.write.mode("overwrite").parquet(started)
+        handler(spark.read.parquet(started), batch_id)
+        spark.read.parquet(started).write.mode("overwrite").parquet(completed)
 
     writer = accepted.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if available_now:
@@ -68,5 +79,15 @@ def start_dispatch(spark: SparkSession, stream: DataFrame, handler: Callable[[Da
 
 
 def dispatched(spark: SparkSession, log_root: str) -> DataFrame:
-    """Every notification that started a run, with the batch that started it."""
-    return spark.read.parquet(log_root)
+    """Every notification whose run was completed, with the batch that did it."""
+    return spark.read.parquet(os.path.join(log_root, COMPLETED))
+
+
+def run_log(spark: SparkSession, log_root: str) -> DataFrame:
+    """(event_id, object_key, outcome) of every accepted notification: completed, or
+    interrupted if its run has yet to be repeated."""
+    started = spark.read.parquet(os.path.join(log_root, STARTED))
+    path = os.path.join(log_root, COMPLETED)
+    done = dispatched(spark, log_root) if path_exists(spark, path) else started.limit(0)
+    return (started.join(done.select("event_id", F.lit("completed").alias("outcome")), "event_id", "left")
+            .select("event_id", "object_key", F.coalesce("outcome", F.lit("interrupted")).alias("outcome")))

@@ -142,21 +142,40 @@ def test_dispatch_starts_each_notification_once(spark, scratch):
     assert sorted(r["event_id"] for r in dispatch.dispatched(spark, log).collect()) == expected
 
 
-def test_uploaded_csv_files_end_in_refreshed_datasets(spark, scratch):
+def test_uploaded_files_end_in_refreshed_datasets(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
     from roadpulse.plans import batch
-    from roadpulse.sources import uploads
+    from roadpulse.sources import csv_files, uploads
     from roadpulse.streaming import dispatch
-    events, lines = tables.upload_events(spark, sample_dir()), tables.csv_lines(spark, sample_dir())
+    events, lines = tables.upload_events(spark, sample_dir("sf0.001")), tables.csv_lines(spark, sample_dir("sf0.001"))
     inbox, log, ckpt, landing, bad, out = (os.path.join(scratch, p) for p in ("events", "log", "ckpt", "landing", "bad", "out"))
     events.coalesce(1).write.parquet(inbox)
-    # A claim cut off before it was complete, made up for the test.
-    os.makedirs(os.path.join(log, "batch_id=0", "_temporary"))
-    handler = dispatch.land_csv_files(tables.table_path(sample_dir(), "csv_lines"), landing, bad)
-    arrivals.run_to_end(dispatch.start_dispatch(spark, dispatch.notifications(spark, inbox), handler, log, ckpt))
-    arrivals.run_to_end(refresh.refresh_on_arrival(spark, arrivals.arrivals(spark, landing, 2), out, ckpt + "-refresh"))
+    land_files = dispatch.land_uploaded_files(tables.table_path(sample_dir("sf0.001"), "csv_lines"), landing, bad,
+                                              tables.table_path(sample_dir("sf0.001"), "accident_reports"))
+    calls = []
+
+    def fails_once(accepted, batch_id):
+        # A run that lands its rows and is then cut off, made up for the test.
+        land_files(accepted, batch_id)
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise RuntimeError("cut off")
+
+    def start():
+        arrivals.run_to_end(dispatch.start_dispatch(spark, dispatch.notifications(spark, inbox), fails_once, log, ckpt))
+
+    with pytest.raises(StreamingQueryException):
+        start()
+    assert {r["outcome"] for r in dispatch.run_log(spark, log).collect()} == {"interrupted"}
+    start()
+    start()
+    assert calls == [0, 0] and {r["outcome"] for r in dispatch.run_log(spark, log).collect()} == {"completed"}
+    arrivals.run_to_end(refresh.refresh_on_arrival(spark, arrivals.arrivals(spark, landing, 8), out, ckpt + "-refresh"))
     named = uploads.accepted_notifications(events).select(F.col("object_key").alias("source_key")).distinct()
-    whole = batch.refresh_from_csv(spark, lines.join(named, "source_key"), os.path.join(scratch, "batch"))
-    assert rows_of(refresh.manifest(spark, out)) == rows_of(whole)
+    valid, _ = csv_files.ingest_csv_lines(lines.join(named, "source_key"))
+    taken = tables.reports(spark, sample_dir("sf0.001")).join(named, "source_key").unionByName(valid.drop("line_no"), allowMissingColumns=True)
+    assert rows_of(refresh.manifest(spark, out)) == rows_of(batch.refresh(spark, taken, os.path.join(scratch, "batch")))
     assert refresh.published_table(spark, out, "master_clean").count() > 0
 
 
