@@ -39,7 +39,6 @@ from roadpulse.llm.texts import map_texts, written
 TRAINING_ROWS = 10_000
 LEAST_CONTEXTS = 5
 LEAST_WEIGHT = 2.0
-STEMS = (4, 7)
 OTHER, ABUSE, TARGET, NEGATION, REPORT, SPEAKER, INTENT, OWN_INTENT, HARM, AIMED_HARM = SYMBOLS = range(10)
 NEGATION_REACH = 3
 SETTINGS = 8
@@ -48,7 +47,7 @@ THREAT_WEIGHT = 6.0
 
 # Words that address someone, negate, or report what others said.
 TARGETS = "you your youre he she they them du dich ihr sie tu te vous toi ils elles tú usted ustedes ellos euch".split()
-NEGATIONS = "not no never nobody isnt dont nicht kein keine nie ne pas jamais nunca tampoco".split()
+NEGATIONS = "not no never nobody isnt arent wasnt dont doesnt didnt wont cant aint nicht kein keine nie ne pas jamais nunca tampoco".split()
 REPORTS = "said says say called calls wrote quoted claimed sagte nannte schrieb disait appelait dijo llamó".split()
 # Words of threats: who speaks, what they announce (some verb forms name the speaker too), and the harm (some
 # forms name the target too).
@@ -64,13 +63,10 @@ _TEXT = bytes(46 if b in b"!?;\n:" else b + 32 if 65 <= b <= 90 else b if b == 4
 
 
 def clauses(text: bytes) -> list[list[bytes]]:
-    return [c.split() for c in text.translate(_TEXT).split(b".")]
-
-
-def stems(word: bytes) -> list[bytes]:
-    """The word's first letters, at two lengths; short words stand for themselves."""
-    letters = word.decode(errors="ignore")
-    return [letters[:n].encode() for n in STEMS if n == STEMS[0] or len(letters) > STEMS[0]]
+    """The words of each clause, in lower case (A-Z). A negation hidden in a verb,
+    as in aren't, is a word of its own."""
+    plain = text.lower().replace("’".encode(), b"'").replace(b"n't", b" not ")
+    return [c.split() for c in plain.translate(_TEXT).split(b".")]
 
 
 def compose(machines: list[dict[tuple[int, int], int]]) -> tuple[dict, list[tuple[int, ...]]]:
@@ -142,7 +138,7 @@ class ClauseScorer(dict):
     def __missing__(self, word: bytes) -> tuple[int, float]:
         if len(self) >= 200_000:
             self.clear()
-        weight = max((self.lexicon.get(s, 0.0) for s in stems(word)), default=0.0)
+        weight = self.lexicon.get(word, 0.0)
         own = self[word] = (self.fixed.get(word, ABUSE if weight else OTHER), weight)
         return own
 
@@ -172,8 +168,8 @@ class ClauseScorer(dict):
 
 
 def learn_lexicon(train: DataFrame) -> dict[bytes, float]:
-    """Weights of word stems from rows (text, toxic): the log ratio of their
-    shares of contexts in toxic and in other texts."""
+    """Weights of words from rows (text, toxic): the log ratio of their shares of
+    contexts in toxic and in other texts. The rows bound how many there are."""
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = set()
@@ -181,17 +177,17 @@ def learn_lexicon(train: DataFrame) -> dict[bytes, float]:
                 for clause in clauses((text or "").encode()):
                     for before, word, after in zip([b"", *clause], clause, [*clause[1:], b""]):
                         place = xxhash.xxh3_64_intdigest(before + b" " + after) >> 1
-                        seen.update((stem, place, toxic) for stem in stems(word))
+                        seen.add((word, place, toxic))
             names, places, labels = zip(*seen) if seen else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.binary()), pa.array(places, pa.int64()),
-                                              pa.array(labels, pa.int32())], names=["stem", "place", "toxic"])
+                                              pa.array(labels, pa.int32())], names=["word", "place", "toxic"])
 
-    found = train.select("text", "toxic").mapInArrow(contexts, "stem binary, place long, toxic int").distinct()
-    counts = written(found.groupBy("stem").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")), "contexts")
+    found = train.select("text", "toxic").mapInArrow(contexts, "word binary, place long, toxic int").distinct()
+    counts = written(found.groupBy("word").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c")), "contexts")
     toxic, other = counts.agg(F.coalesce(F.sum("t"), F.lit(0)), F.coalesce(F.sum("c"), F.lit(0))).first()
     weight = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (other + 1))
-    kept = counts.filter(F.col("t") >= LEAST_CONTEXTS).select("stem", weight.alias("w")).filter(F.col("w") >= LEAST_WEIGHT)
-    return {bytes(r["stem"]): r["w"] for r in kept.orderBy(F.desc("w"), "stem").limit(10_000).collect()}
+    kept = counts.filter(F.col("t") >= LEAST_CONTEXTS).select("word", weight.alias("w")).filter(F.col("w") >= LEAST_WEIGHT)
+    return {bytes(r["word"]): r["w"] for r in kept.collect()}
 
 
 def _sums(docs: DataFrame, lexicon: dict[bytes, float], keep: list[str], text: str) -> DataFrame:

@@ -188,6 +188,20 @@ def test_toxic_clauses(spark):
     assert none["score"] < 1e-9
 
 
+def test_only_whole_words_are_abusive_and_negations_are_heard(spark):
+    # The abusive words are made up for the test.
+    texts = [" ".join(_words(i, 30, 300)) for i in range(600)]
+    for i in range(0, 600, 4):
+        texts[i] = f"{texts[i]}. you are grunk {texts[i][:9]}"
+    for i in range(1, 600, 12):
+        texts[i] = f"{texts[i]}. you are not grunk {texts[i][:9]}"
+    rows = spark.createDataFrame([(t, int(i % 4 == 0)) for i, t in enumerate(texts)], "text string, toxic int")
+    cases = ["You are grunk!", "You grunk.", "Grunkos, how are you?", "You aren't grunk.", "You aren’t grunk.", "You are not grunk."]
+    got = {r["doc_id"]: r["score"] for r in toxicity.score(_docs(spark, cases), toxicity.train(rows), ["doc_id"]).collect()}
+    assert [got[i] >= 0.5 for i in range(len(cases))] == [True, True, False, False, False, False]
+    assert got[3] == got[4] == got[5]
+
+
 def test_threats_of_ordinary_words(spark):
     # All threats are made up for the test; the training texts hold single abusive words only.
     texts = [" ".join(_words(i, 30, 300)) for i in range(300)]
