@@ -172,7 +172,7 @@ def feed_overlap(raw: DataFrame) -> DataFrame:
     Groups are first reduced to their source set and counted per set (a few
     distinct sets, since feeds are few); pairs are generated from those sets
     only, never from rows."""
-    groups = duplicate_groups(raw).select(F.filter("sources", lambda x: x.isNotNull()).alias("sources"))
+    groups = raw.groupBy(*schema.CLEAN_COLUMNS).agg(F.array_sort(F.collect_set("source")).alias("sources")).select("sources")
     per_set = (groups.filter(F.size("sources") >= 2)
                .groupBy("sources").agg(F.count(F.lit(1)).alias("groups")))
     pairs = per_set.select(
