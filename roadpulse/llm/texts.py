@@ -31,9 +31,12 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text: str, columns: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column(batch.num_columns - 1).to_pylist())
-            made = [x if isinstance(x, pa.Array) else pa.array(x) for x in made]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=schema.names)
+            # In slices, so that what is derived from a batch of long texts never lies in memory whole.
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                made = compute(part.column(part.num_columns - 1).to_pylist())
+                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in made]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=schema.names)
 
     return source.mapInArrow(run, schema)
 
