@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from roadpulse.workspace import work_dir
 
-WORD_CACHE = 200_000
+WORD_CACHE = 100_000
 SLICE_ROWS = 1000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
