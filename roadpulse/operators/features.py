@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse import schema
@@ -42,13 +42,19 @@ def master_clean(raw: DataFrame, cleaning: CleaningConfig = CLEANING,
     return add_features(clean(raw, cleaning), features).select(*schema.MASTER_COLUMNS)
 
 
-def master_with_arrival(raw: DataFrame, cleaning: CleaningConfig = CLEANING, features: FeatureConfig = FEATURES) -> DataFrame:
+def master_with(raw: DataFrame, *values: Column, cleaning: CleaningConfig = CLEANING, features: FeatureConfig = FEATURES) -> DataFrame:
+    """The feature table with further columns, each an aggregate over the raw reports
+    that cleaning collapses into a row."""
+    distinct = raw.groupBy(*schema.CLEAN_COLUMNS).agg(*values)
+    added = distinct.columns[len(schema.CLEAN_COLUMNS):]
+    clean_rows = fill_defaults(require_fields(distinct, cleaning.required), cleaning.fill)
+    return add_features(clean_rows, features).select(*schema.MASTER_COLUMNS, *added)
+
+
+def master_with_arrival(raw: DataFrame) -> DataFrame:
     """The feature table with `arrived_at`, when the first of the raw reports that
     cleaning collapses into a row landed."""
-    kept = [c for c in raw.columns if c not in set(cleaning.dropped)]
-    distinct = raw.groupBy(*kept).agg(F.min("received_at").alias("arrived_at"))
-    clean_rows = fill_defaults(require_fields(distinct, cleaning.required), cleaning.fill)
-    return add_features(clean_rows, features).select(*schema.MASTER_COLUMNS, "arrived_at")
+    return master_with(raw, F.min("received_at").alias("arrived_at"))
 
 
 def ml_ready(master: DataFrame, exclude: Iterable[str] = schema.ML_EXCLUDED) -> DataFrame:

@@ -34,4 +34,13 @@ SELECT id, source_key, {", ".join(f"coalesce({c}, t_{c}) AS {c}" for c in values
 
 WEATHER_GAP_FILL_SQL = _weather_gap_fill()
 
-NEARBY_SQL = {"secondary_accidents": SECONDARY_ACCIDENTS_SQL, "weather_gap_fill": WEATHER_GAP_FILL_SQL}
+PLACE_HISTORY_SQL = f"""
+WITH p AS ({_PLACED})
+SELECT b.id, count(a.id) AS prior_accidents, count(a.id) FILTER (WHERE a.severity = 4) AS prior_severe,
+  date_diff('microsecond', max(a.s), b.s) / 86400e6 AS days_since_last
+FROM p b LEFT JOIN p a ON a.s < b.s AND a.s >= b.s - INTERVAL 365 DAY
+ AND abs(a.lat - b.lat) <= CAST(0.01 AS DOUBLE) AND abs(a.lng - b.lng) <= CAST(0.01 AS DOUBLE)
+GROUP BY b.id, b.s"""
+
+NEARBY_SQL = {"secondary_accidents": SECONDARY_ACCIDENTS_SQL, "weather_gap_fill": WEATHER_GAP_FILL_SQL,
+              "place_history": PLACE_HISTORY_SQL}

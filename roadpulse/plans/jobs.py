@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse import schema, workspace
-from roadpulse.operators import cleaning, clusters, features, follow_on, quality, reports, sketches, sql_reports as sql_texts, upsert, weather
+from roadpulse.operators import (cleaning, clusters, features, follow_on, forecast, history, incidents, places, quality, reports, sketches,
+                                 sql_reports as sql_texts, upsert, weather)
 from roadpulse.ml import alerts, clearance, dataset, evaluation, importance, search
-from roadpulse.plans import batch, model
+from roadpulse.plans import batch, model, withdrawal
 from roadpulse.sources import archive, csv_files, tables, uploads
 
 
@@ -286,6 +287,28 @@ def secondary_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return follow_on.secondary_accidents(report_upsert_latest(spark, data_dir))
 
 
+def place_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accidents, severe ones and days since the last one at each accident's place in the year before."""
+    return places.place_history(report_upsert_latest(spark, data_dir))
+
+
+def report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each report with the time it was valid, from the stored history that new files are merged into."""
+    folder = workspace.work_dir(spark, "report-history", workspace.input_tag(data_dir))
+    return history.report_versions(history.merge_arrivals(spark, tables.reports(spark, data_dir), folder))
+
+
+def merged_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per real incident, merged from the reports of all feeds."""
+    return incidents.merged_incidents(report_upsert_latest(spark, data_dir), incident_clusters(spark, data_dir))
+
+
+def weekly_accident_forecast(spark: SparkSession, data_dir: str, first_week: dt.date = dt.date(2023, 1, 2),
+                             last_week: dt.date = dt.date(2023, 12, 25)) -> DataFrame:
+    """Daily accidents per state forecast each Monday for the week ahead, beside what happened."""
+    return forecast.weekly_forecast(_master(spark, data_dir), first_week, last_week)
+
+
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing weather values filled from the station's latest observation."""
     return weather.fill_weather_gaps(tables.reports(spark, data_dir))
@@ -333,6 +356,14 @@ def csv_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.refresh_with_csv(spark, tables.reports(spark, data_dir), tables.csv_lines(spark, data_dir), root)
 
 
+def withdraw_removed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the seven datasets without the rows of files that were removed from the landing bucket."""
+    valid, _ = csv_files.ingest_csv_lines(tables.csv_lines(spark, data_dir))
+    together = tables.reports(spark, data_dir).unionByName(valid.drop("line_no"), allowMissingColumns=True)
+    root = workspace.work_dir(spark, "published-without-removed", workspace.input_tag(data_dir))
+    return withdrawal.publish_without_removed(spark, together, tables.upload_events(spark, data_dir), root)
+
+
 def csv_archive_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports archived as one CSV file, as read back from it."""
     path = workspace.work_dir(spark, "archives", workspace.input_tag(data_dir), uuid.uuid4().hex)

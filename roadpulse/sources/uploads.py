@@ -58,3 +58,15 @@ def upload_reconciliation(events: DataFrame, *landed: DataFrame) -> DataFrame:
               .when(F.col("announced"), F.lit("empty"))
               .otherwise(F.lit("other")))
     return flags.select("object_key", "announced", "removed", "has_rows", status.alias("status"))
+
+
+def removed_files(events: DataFrame) -> DataFrame:
+    """(object_key) of the files whose last notification is a removal. The greatest
+    sequencer is the last, compared as text; at equal sequencers a removal wins.
+    Delivery order and repeated deliveries make no difference, and notifications
+    without a key or sequencer are ignored."""
+    is_removal = F.coalesce(F.col("event_name").startswith(REMOVED_PREFIX), F.lit(False))
+    last = (events.filter(F.col("object.key").isNotNull() & F.col("object.sequencer").isNotNull())
+            .groupBy(F.col("object.key").alias("object_key"))
+            .agg(F.max(F.struct(F.col("object.sequencer").alias("sequencer"), is_removal.alias("removal"))).alias("last")))
+    return last.filter("last.removal").select("object_key")

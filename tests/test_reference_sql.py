@@ -3,6 +3,7 @@
 import pytest
 
 from roadpulse.operators.clusters_sql import CLUSTER_SQL
+from roadpulse.operators.history_sql import HISTORY_SQL
 from roadpulse.operators.nearby_sql import NEARBY_SQL
 from roadpulse.operators.quality_sql import QUALITY_SQL
 from roadpulse.operators.reports_sql import REPORT_SQL
@@ -13,7 +14,7 @@ from roadpulse.sources.uploads_sql import UPLOAD_SQL
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 from tests.conftest import sample_dir
 
-ALL_SQL = {**REPORT_SQL, **QUALITY_SQL, **UPLOAD_SQL, **CLUSTER_SQL, **BATCH_SQL, **CSV_SQL, **NEARBY_SQL}
+ALL_SQL = {**REPORT_SQL, **QUALITY_SQL, **UPLOAD_SQL, **CLUSTER_SQL, **BATCH_SQL, **CSV_SQL, **NEARBY_SQL, **HISTORY_SQL}
 
 
 @pytest.mark.parametrize("name", sorted(ALL_SQL))
