@@ -35,6 +35,17 @@ TEXTS_AT_ONCE = 500
 NO_PAIR = 1 << 40
 WORD_END = "</w>"
 
+# Letters and digits that Unicode has gained since the character tables of the tokenizers library, which takes them for
+# other signs.
+YOUNGER = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split()
+# Capitals whose small letters Python may not know yet, and the final sigma, which the library never writes.
+SMALL = {0x3A3: 0x3C3, 0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+         0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
+
 
 def _byte_letters() -> list[str]:
     """The printable letter that stands for each byte: itself where it is
@@ -88,7 +99,12 @@ class WordPairEncoder:
         self.byte_ids = np.array([self.ids[c] for c in _byte_letters()])
         self.end_ids = np.array([self.ids[c + WORD_END] for c in _byte_letters()])
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")).findall
+        pattern = split["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
+        self.pieces = regex.compile(pattern).findall
+        younger = "".join("-".join(f"\\U{int(end, 16):08X}" for end in part.split("-")) for part in YOUNGER)
+        self.has_younger = regex.compile(f"[{younger}]").search
+        # The same pieces where younger letters and digits count as other signs.
+        self.rare_pieces = regex.compile(regex.sub(r"\\p\{[LN]\}", lambda m: f"[{m[0]}--[{younger}]]", pattern), regex.V1).findall
         self.specials = regex.compile("(" + ("|".join(map(regex.escape, self.added)) or "(?!)") + ")")
         self.memo: dict[str, tuple[bytes, str]] = {}
 
@@ -130,8 +146,13 @@ class WordPairEncoder:
         """The pieces and added tokens of a stretch of text."""
         out: list[str] = []
         for part in self.specials.split(run):
-            out += [part] if part in self.added else self.pieces(
-                unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+            if part in self.added:
+                out.append(part)
+            elif part.isascii():
+                out += self.pieces(part.lower())
+            else:
+                small = unicodedata.normalize("NFC", part).translate(SMALL).lower()
+                out += (self.rare_pieces if self.has_younger(small) else self.pieces)(small)
         return out
 
     def learn(self, runs: set[str]) -> dict[str, tuple[bytes, str]]:

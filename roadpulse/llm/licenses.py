@@ -2,11 +2,14 @@
 
 Sentences are normalised to lower-case words and looked up in a table of known
 licence sentences; a licence is recognised when its sentence identifiers occur
-in the order its rule gives, among the known sentences of the text. Other
-sentences state a licence by its name ("licensed under ..."). Everything
-is a DataFrame expression, so it runs inside Spark's own operators.
+in the order its rule gives, among the known sentences of the text. A rule that
+another one continues holds only where the text does not go on that way, so the
+clauses of the BSD licences tell them apart. A sentence that states a licence by its
+name ("licensed under ...") gives an identifier that is a rule of its own, unless the
+statement is negated. Everything is a DataFrame expression, so it runs inside
+Spark's own operators.
 
-Defined cases: a null or empty text has no licences; a sentence may be wrapped
+Defined cases: an empty table gives an empty table; a null or empty text has no licences; a sentence may be wrapped
 over lines; repeated statements count once; every row gives one row.
 """
 
@@ -42,6 +45,12 @@ SENTENCES = {
                       "provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and "
                   "the following disclaimer",
+    "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+                  "following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display the following "
+                       "acknowledgement",
+    "bsd-endorsement": "neither the name of the holder nor the names of its contributors may be used to endorse or promote "
+                       "products derived from this software without specific prior written permission",
     "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-sa-4": "licensed under cc by sa 4 0",
     "cc-by-4": "licensed under cc by 4 0",
@@ -54,6 +63,9 @@ RULES = [
     ("Apache-2.0", ["apache-licensed"]), ("Apache-2.0", ["apache-grant", "apache-compliance"]),
     ("GPL-3.0", ["gpl3-work"]), ("GPL-3.0-or-later", ["gpl-program", "gpl3-terms"]),
     ("GPL-2.0-or-later", ["gpl-program", "gpl2-terms"]), ("BSD", ["bsd-permission", "bsd-source"]),
+    ("BSD-2-Clause", ["bsd-permission", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd-permission", "bsd-source", "bsd-binary", "bsd-endorsement"]),
+    ("BSD-4-Clause", ["bsd-permission", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-endorsement"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]), ("CC-BY-SA-4.0", ["cc-by-sa-4"]), ("CC-BY-4.0", ["cc-by-4"]),
     ("all-rights-reserved", ["reserved"]),
 ]
@@ -78,12 +90,14 @@ RULES += [("ISC", ["isc-grant"]), ("MIT", ["mit-title"])]
 NAMES = {"mit": "MIT", "expat": "MIT", "isc": "ISC", "unlicense": "Unlicense", "free and unencumbered software": "Unlicense",
          "cc0": "CC0-1.0", "cc0 1 0": "CC0-1.0", "bsd": "BSD", "new bsd": "BSD-3-Clause", "simplified bsd": "BSD-2-Clause"}
 NAMES |= {name: f"BSD-{n}-Clause" for n in "23" for name in (f"bsd {n} clause", f"{n} clause bsd")}
+_TERMS = {"by": "attribution", "sa": "sharealike", "nc": "noncommercial", "nd": "noderivatives"}
 for _id, _names, _versions in (
         ("GPL", ["gnu general public", "gnu gpl", "gpl"], ["2.0", "3.0"]),
         ("LGPL", ["gnu lesser general public", "gnu library general public", "gnu lgpl", "lgpl"], ["2.0", "2.1", "3.0"]),
         ("AGPL", ["gnu affero general public", "gnu agpl", "agpl"], ["3.0"]),
         ("MPL", ["mozilla public", "mpl"], ["1.1", "2.0"]), ("Apache", ["apache software", "apache"], ["2.0"]),
-        *((f"CC-{x.upper().replace(' ', '-')}", [f"cc {x}"], ["3.0", "4.0"]) for x in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"))):
+        ("BSL", ["boost software", "boost"], ["1.0"]), ("EPL", ["eclipse public", "epl"], ["1.0", "2.0"]),
+        *((f"CC-{x.upper().replace(' ', '-')}", [f"cc {x}", "creative commons " + " ".join(_TERMS[t] for t in x.split())], ["3.0", "4.0"]) for x in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"))):
     for _name in _names:
         NAMES[_name] = _id
         for _version in _versions:
@@ -95,6 +109,10 @@ _NAME = "(?:" + "|".join(sorted(NAMES, key=len, reverse=True)) + ")"
 _STATEMENT = (r"(?:^| )(?:licensed|released|distributed|available|published|provided|covered|governed|subject|redistribute|modify it)"
               r"(?: [^ ]+){0,6}? (?:under|by|to)(?: (?:terms|conditions|of|and|a|an|both|either))* (" + _NAME + r"(?: .*)?)$"
               r"|^(?:this is )?(" + _NAME + r"(?: mit| released into public domain)?)$")
+_NOT = r"(?:not|never|neither|nor|no longer|(?:is|are|was|were|has|have)n ?t)(?! (?:only|just|merely)\b)"
+# A denied statement, and a name that is ruled out among others ("under MIT, not GPL").
+_DENIED = rf"\b{_NOT}(?: (?:be|been|being|yet|itself|currently|hereby|to be))* (?:licensed|released|distributed|available|published|provided|covered|governed)\b"
+_RULED_OUT = rf"\b{_NOT}(?: (?:under|by|of|any|a|an))* {_NAME}(?= |$)"
 _MARKS = r"(?m)^[ \t]*(?:#+|//+|/?\*+/?|--+|;+|%+)(?:[ \t]+|$)"
 
 
@@ -102,10 +120,10 @@ def stated_names(sentence: Column) -> Column:
     """The licences that a normalised sentence states by name, as identifiers."""
     plain = F.regexp_replace(F.regexp_replace(sentence, r"\b(l?a?gpl)v?(?=\d)", "$1 "), r"\bv ?(?=\d)", "")
     plain = F.trim(F.regexp_replace(plain, r"\b(?:the|licen[cs]e|version)(?: |$)", ""))
-    said = F.concat(F.regexp_extract(plain, _STATEMENT, 1), F.regexp_extract(plain, _STATEMENT, 2))
+    said = F.regexp_replace(F.concat(F.regexp_extract(plain, _STATEMENT, 1), F.regexp_extract(plain, _STATEMENT, 2)), _RULED_OUT, "")
     names = F.create_map(*[F.lit(x) for pair in NAMES.items() for x in pair])
     found = F.regexp_extract_all(said, F.lit(f"(?:^| )({_NAME})(?= |$)"), F.lit(1))
-    named = F.when(sentence.rlike(r"licen[cs]e|under|unencumbered"), found).otherwise(F.array().cast("array<string>"))
+    named = F.when(sentence.rlike(r"licen[cs]e|under|unencumbered") & ~plain.rlike(_DENIED), found).otherwise(F.array().cast("array<string>"))
     return F.transform(named, lambda n: F.concat(F.lit("states:"), names[n]))
 
 
@@ -120,7 +138,17 @@ def normalised_sentences(text: Column) -> Column:
                             r"(?i)(?<=\b(?:the|of|under|by|gnu|general|public|version|free))[ \t\r]*\n[ \t]*(?=[^\s])", " ")
     joined = F.regexp_replace(text, r"(?<![.!?:;])[ \t\r]*\n[ \t]*(?=[a-z(])", " ")
     parts = F.split(F.lower(joined), r"[.!?:;]+\s+|\n+")
-    return F.transform(parts, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
+    plain = F.transform(parts, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
+    # The holder's name differs from text to text.
+    return F.transform(plain, lambda s: F.regexp_replace(s, r"^(neither the name of ).+?(?= nor the names of its contributors )", "$1the holder"))
+
+
+def _rule_pattern(rule: list[str]) -> str:
+    """The rule's identifiers in order among others, not continued as a longer rule
+    has it before they start again."""
+    more = {" ".join(longer[len(rule):][:1]) for _, longer in RULES if len(longer) > len(rule) and longer[:len(rule)] == rule}
+    ends = "".join(rf"(?!(?:(?!{rule[0]} )[^ ]+ )*?{following} )" for following in sorted(more))
+    return " " + " (?:[^ ]+ )*?".join(rule) + " " + ends
 
 
 def find_licenses(docs: DataFrame, keep: list[str], text_column: str = "text") -> DataFrame:
@@ -128,13 +156,13 @@ def find_licenses(docs: DataFrame, keep: list[str], text_column: str = "text") -
     text order) and licenses (sorted names of the rules that match)."""
     known = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
     # Every known sentence and statement holds one of these stems, so other texts have none.
-    stated = F.coalesce(F.col(text_column).rlike("(?i)licen[cs]|redistribut|permission|rights|free software|permit|unencumbered"
+    stated = F.coalesce(F.col(text_column).rlike("(?i)licen[cs]|redistribut|permission|rights|free software|permit|unencumbered|advertising materials"
                                             r"|under\s+(?:the\s+)?(?:mit|gnu|[la]?gpl|apache|mozilla|mpl|cc|bsd|isc|\d.clause)\b|under\s+cc0"), F.lit(False))
     sentences = F.when(stated, normalised_sentences(F.col(text_column))).otherwise(F.array().cast("array<string>"))
     ids = F.flatten(F.transform(sentences, lambda s: F.when(known[s].isNotNull(), F.array(known[s])).otherwise(stated_names(s))))
     found = docs.select(*keep, F.col(text_column)).withColumn("sentence_ids", ids)
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    matches = [F.when(sequence.rlike(" " + " (?:[^ ]+ )*?".join(rule) + " "), F.lit(name)) for name, rule in RULES]
+    matches = [F.when(sequence.rlike(_rule_pattern(rule)), F.lit(name)) for name, rule in RULES]
     named = F.transform(F.filter("sentence_ids", lambda i: i.startswith("states:")), lambda i: F.substring(i, 8, 100))
     return found.select(*keep, "sentence_ids",
                         F.array_sort(F.array_union(F.array_compact(F.array(*matches)), named)).alias("licenses"))

@@ -143,10 +143,32 @@ def test_licences_follow_ordered_rules(spark):
              "You may not use this file except in compliance with the License.", "Licensed under CC BY-NC 4.0. All rights reserved."]
     got = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(_docs(spark, texts), ["doc_id"]).collect()}
     assert got == {0: [], 1: [], 2: ["MIT"], 3: ["GPL-3.0-or-later"], 4: [], 5: ["CC-BY-NC-4.0", "all-rights-reserved"]}
-    stems = re.compile("licen[cs]|redistribut|permission|rights|free software|permit")
+    stems = re.compile("licen[cs]|redistribut|permission|rights|free software|permit|advertising materials")
     assert all(stems.search(s) for s in licenses.SENTENCES.values())
 
 
+def test_denied_licences_and_bsd_clauses(spark):
+    start = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+             "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and\n"
+             "   the following disclaimer.\n")
+    binary = ("2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+              "disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    name = ("3. Neither the name of Example Works, Ltd nor the names of its contributors may be used to endorse or promote products derived "
+            "from this software without specific prior written permission.\n")
+    cases = {
+        "This code is not licensed under the MIT license.": [], "It isn't released under the GPL v3.": [], None: [], "": [],
+        "Licensed under MIT, not GPL.": ["MIT"], "This is not only licensed under the MIT license.": ["MIT"],
+        start: ["BSD"], start + binary: ["BSD-2-Clause"], start + binary + name: ["BSD-3-Clause"],
+        start + binary + name + "\n" + start + binary: ["BSD-2-Clause", "BSD-3-Clause"],
+        "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+        "This program is made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY-4.0"],
+        "Licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 license": ["CC-BY-NC-SA-4.0"]}
+    got = {r["doc_id"]: r["licenses"] for r in licenses.find_licenses(_docs(spark, list(cases)), ["doc_id"]).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+    assert licenses.find_licenses(_docs(spark, ["MIT License"]).limit(0), ["doc_id"]).count() == 0
+
+
 def test_usual_short_forms_of_licences(spark):
     cases = {
         "This project is licensed under the MIT License.": ["MIT"], "MIT License\n\nCopyright": ["MIT"],
@@ -276,3 +298,18 @@ def test_documents_without_language_labels_stay(spark):
     docs = _docs(spark, ["some words", "漢字", "12 34", "", None]).withColumn("lang", F.lit(None).cast("string")).withColumn("source", F.lit("a"))
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1]
+
+
+def test_every_character_is_encoded_as_by_the_tokenizers_library():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = tokenizers.Tokenizer.from_file(path)
+    library.no_truncation()
+    library.no_padding()
+    with open(path, encoding="utf-8") as file:
+        own = bpe.WordPairEncoder(file.read())
+    letters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    for start in range(0, len(letters), 50_000):
+        texts = [f"a{c}b {c}{c} 1{c}!" for c in letters[start:start + 50_000]]
+        for text, theirs, (ids, _) in zip(texts, library.encode_batch(texts, add_special_tokens=False), own.encode(texts)):
+            assert np.array(theirs.ids, "<u4").tobytes() == ids, ascii(text)
