@@ -75,6 +75,15 @@ def test_place_history_equals_all_pairs_in_a_crowded_place(spark, piece_rows):
     assert_same_rows(spark_rows(got), expected)
 
 
+def test_a_task_whose_tiles_hold_no_earlier_reports_finds_nothing(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = places.place_history(raw_rows(spark, [{"id": "A-1"}])).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [tuple(r) for r in got] == [("A-1", 0, 0, None)]
+
+
 def test_no_reports_have_no_history(spark):
     empty = raw_rows(spark, [])
     assert places.place_history(empty).count() == 0
