@@ -53,6 +53,12 @@ def test_each_value_comes_from_the_latest_report_that_has_one(spark):
     assert (got["temperature_f"], got["city"], got["county"], got["state"], got["severity"]) == (50.0, "New", "Green", "IN", 2)
 
 
+@pytest.mark.parametrize("job", [jobs.secondary_accidents, jobs.place_history])
+def test_only_the_columns_of_place_and_time_are_read(spark, capsys, job):
+    job(spark, sample_dir()).explain()
+    assert "description" not in capsys.readouterr().out
+
+
 def _crowd(count=700):
     """Accidents on a fine grid, so that many lie exactly at a bound or share a start."""
     pick = random.Random(5)
