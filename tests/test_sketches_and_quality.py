@@ -2,6 +2,7 @@
 brute force in Python."""
 
 import datetime as dt
+import random
 import math
 import unicodedata
 
@@ -121,6 +122,25 @@ def test_connected_components_on_a_long_chain(spark):
     assert comp["x1"] == comp["x2"] == "x1"
 
 
+def test_links_equal_all_pairs_and_sites_meet_in_few_blocks(spark):
+    from roadpulse.operators import clusters
+    pick = random.Random(3)
+    start = dt.datetime(2024, 1, 5, 8)
+    rows = [{"id": f"A-{i:03d}", "start_lat": 30 + pick.random() * 0.01, "start_lng": -90 + pick.random() * 0.01,
+             "start_time": start + dt.timedelta(minutes=pick.randrange(60))} for i in range(150)]
+    raw = raw_rows(spark, rows)
+    blocks = raw.select("id", clusters._blocks("start_lat", 0.002)).groupBy("id").count()
+    assert {r["count"] for r in blocks.collect()} == {1, 2}
+    expected = {r["id"]: r["id"] for r in rows}
+    for _ in rows:
+        for a in rows:
+            for b in rows:
+                if (abs(a["start_lat"] - b["start_lat"]) <= 0.002 and abs(a["start_lng"] - b["start_lng"]) <= 0.002
+                        and abs(a["start_time"] - b["start_time"]) <= dt.timedelta(minutes=10)):
+                    expected[a["id"]] = min(expected[a["id"]], expected[b["id"]])
+    assert {r["id"]: r["cluster_id"] for r in clusters.incident_clusters(raw).collect()} == expected
+
+
 def test_an_empty_city_name_counts(spark):
     rows = raw_rows(spark, [{"city": c} for c in ("", "Ada", "Bex", None)])
     assert [r["approx_cities"] for r in sketches.approx_distinct_cities_per_state(rows).collect()] == [3]
