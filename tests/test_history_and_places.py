@@ -53,6 +53,16 @@ def test_each_value_comes_from_the_latest_report_that_has_one(spark):
     assert (got["temperature_f"], got["city"], got["county"], got["state"], got["severity"]) == (50.0, "New", "Green", "IN", 2)
 
 
+def test_an_incident_of_one_report_is_that_report(spark, capsys):
+    rows = raw_rows(spark, [_landed(0, "a", temperature_f=float("nan"), source=None)])
+    clusters = spark.createDataFrame([("A-1", "A-1", 1)], "id string, cluster_id string, cluster_size long")
+    merged = incidents.merged_incidents(rows, clusters)
+    [got] = merged.collect()
+    assert (got["reports"], got["sources"], got["temperature_f"], got["city"]) == (1, [], None, "Springfield")
+    merged.explain()
+    assert "Union" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("job", [jobs.secondary_accidents, jobs.place_history])
 def test_only_the_columns_of_place_and_time_are_read(spark, capsys, job):
     job(spark, sample_dir()).explain()
