@@ -1,14 +1,17 @@
 """Severity model: split, metrics, search limits, storage and reload."""
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.ml import dataset, evaluation, search
+from roadpulse.operators import features
 from roadpulse.plans import jobs, model
 from roadpulse.sources import tables
 from tests.conftest import sample_dir
+from tests.rows import raw_rows
 
 
 def test_metrics_on_majority_predictions(spark):
@@ -77,3 +80,25 @@ def test_time_limit_cancels_a_slow_fit(spark, scratch):
     raw = tables.reports(spark, sample_dir())
     with pytest.raises(RuntimeError):
         model.train(spark, raw, os.path.join(scratch, "m"), pool=pool, candidate_seconds=0.01)
+
+
+class _Together:
+    """Fits only once as many fits as the barrier waits for have begun."""
+
+    def __init__(self, barrier, estimator):
+        self.barrier, self.estimator = barrier, estimator
+
+    def fit(self, data):
+        self.barrier.wait(30)
+        return self.estimator.fit(data)
+
+
+def test_candidates_are_trained_side_by_side(spark, scratch):
+    quick = [c for c in search.candidates() if c.name in ("tree_depth2_gini", "tree_depth3_gini")]
+    barrier = threading.Barrier(2)
+    pool = [search.Candidate(c.name, _Together(barrier, c.estimator)) for c in quick]
+    # Made-up reports.
+    rows = raw_rows(spark, [{"severity": 2 + i % 2, "distance_mi": float(i)} for i in range(200)])
+    split = dataset.training_split(features.ml_ready(features.master_clean(rows)))
+    board = search.search(spark, split, scratch, pool=pool).collect()
+    assert sorted(r["candidate"] for r in board) == ["tree_depth2_gini", "tree_depth3_gini"]
