@@ -63,6 +63,19 @@ def test_useless_features_have_no_importance(spark, scratch):
     assert got["distance_mi"]["loss"] > 0.1 and got["state"]["loss"] == 0 and abs(got["humidity_perc"]["loss"]) < 0.02
 
 
+def test_mixed_up_values_move_unchanged_without_windows(spark, capsys):
+    ml = features.ml_ready(_master(spark))
+    mixed = importance.mixed_up(ml, schema.ML_FEATURES, schema.LABEL)
+    rows = mixed.collect()
+    assert len(rows) == ml.count()
+    for feature in ("distance_mi", "humidity_perc", "month", "state"):
+        assert sorted(r[feature] for r in rows) == sorted(r[f"_{feature}"] for r in rows)
+    assert sum(r["humidity_perc"] != r["_humidity_perc"] for r in rows) > len(rows) / 2
+    capsys.readouterr()
+    mixed.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_sql_reports_equal_the_reports(spark):
     master = _master(spark)
     got = sql_reports.run_sql_reports(master)
