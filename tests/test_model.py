@@ -102,3 +102,24 @@ def test_candidates_are_trained_side_by_side(spark, scratch):
     split = dataset.training_split(features.ml_ready(features.master_clean(rows)))
     board = search.search(spark, split, scratch, pool=pool).collect()
     assert sorted(r["candidate"] for r in board) == ["tree_depth2_gini", "tree_depth3_gini"]
+
+
+class _Dealt:
+    """Notes over how many partitions the rows to fit on are dealt."""
+
+    def __init__(self, estimator):
+        self.estimator, self.partitions = estimator, None
+
+    def fit(self, data):
+        self.partitions = data.rdd.getNumPartitions()
+        return self.estimator.fit(data)
+
+
+def test_rows_to_fit_on_are_dealt_by_their_own_number(spark, scratch):
+    quick = next(c for c in search.candidates() if c.name == "tree_depth2_gini")
+    dealt = _Dealt(quick.estimator)
+    # Made-up reports.
+    rows = raw_rows(spark, [{"severity": 2 + i % 2, "distance_mi": float(i)} for i in range(200)])
+    split = dataset.training_split(features.ml_ready(features.master_clean(rows))).repartition(23)
+    search.search(spark, split, scratch, pool=[search.Candidate(quick.name, dealt)])
+    assert dealt.partitions == 1
