@@ -4,6 +4,7 @@ search for earlier open accidents. All rows are made up for the tests."""
 import datetime as dt
 import os
 import random
+import uuid
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -52,6 +53,21 @@ def test_clearance_forecast_follows_the_city(spark, scratch):
     assert all(r["predicted_min"] < 60 for r in got if r["city"] == "Quickton")
 
 
+def _passes(spark, partitions, run):
+    """How many stages of `run` go over a table of that many partitions."""
+    group, tracker = f"passes-{uuid.uuid4().hex}", spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, "passes over the input")
+    run()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {i for job in tracker.getJobIdsForGroup(group) for i in tracker.getJobInfo(job).stageIds}
+    return sum(info.numTasks == info.numCompletedTasks == partitions for info in map(tracker.getStageInfo, stages) if info)
+
+
+def test_severe_model_reads_the_whole_input_only_to_draw_rows(spark, scratch):
+    ml = features.ml_ready(_master(spark, 100)).repartition(23)
+    assert _passes(spark, 23, lambda: alerts.train_severe_model(ml, os.path.join(scratch, "severe"), training_rows=50)) <= 3
+
+
 def test_useless_features_have_no_importance(spark, scratch):
     ml = features.ml_ready(_master(spark))
     alerts.train_severe_model(ml, os.path.join(scratch, "severe"))
