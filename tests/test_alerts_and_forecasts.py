@@ -63,6 +63,11 @@ def _passes(spark, partitions, run):
     return sum(info.numTasks == info.numCompletedTasks == partitions for info in map(tracker.getStageInfo, stages) if info)
 
 
+def test_clearance_model_reads_the_whole_input_only_to_draw_rows(spark, scratch):
+    master = _master(spark, 100).repartition(23)
+    assert _passes(spark, 23, lambda: clearance.train_clearance_model(master, os.path.join(scratch, "clearance"), 50)) <= 3
+
+
 def test_severe_model_reads_the_whole_input_only_to_draw_rows(spark, scratch):
     ml = features.ml_ready(_master(spark, 100)).repartition(23)
     assert _passes(spark, 23, lambda: alerts.train_severe_model(ml, os.path.join(scratch, "severe"), training_rows=50)) <= 3
