@@ -7,6 +7,8 @@ import os
 import random
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from roadpulse import schema
 from roadpulse.sources import archive, csv_files, tables
@@ -43,6 +45,20 @@ def test_archive_restores_every_value(spark, scratch, small_parts):
     assert archive.restore_archive(spark, os.path.join(scratch, "empty"), schema.RAW_SCHEMA).collect() == []
 
 
+def test_many_tasks_write_one_archive(spark, scratch):
+    table = raw_rows(spark, [{"id": f"W-{i}"} for i in range(200)]).repartition(4).localCheckpoint()
+    task = F.udf(lambda _: str(TaskContext.get().partitionId()))("id")
+    # A length that changes with every reading: such rows have no fixed place in the file.
+    unsteady = F.udf(lambda _: "x" * random.SystemRandom().randrange(1_000))("id")
+    for name, street, tasks in (("steady", task, 4), ("unsteady", F.concat(task, unsteady), 1)):
+        path = os.path.join(scratch, name)
+        archive.write_archive(table.withColumn("street", street), path)
+        assert len([f for f in os.listdir(path) if f[0] not in "._"]) == 1 and "_unfinished" not in os.listdir(path)
+        back = archive.restore_archive(spark, path, schema.RAW_SCHEMA).collect()
+        assert sorted(r["id"] for r in back) == sorted(f"W-{i}" for i in range(200))
+        assert len({r["street"][0] for r in back}) == tasks
+
+
 def _report_file(path, records, ending="\n"):
     with open(path, "w", newline="", encoding="utf-8") as out:
         writer = csv.writer(out, lineterminator=ending)
